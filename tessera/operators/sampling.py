@@ -43,7 +43,7 @@ def attempts_per_draw(n: Column, catalogue: Column, max_attempts: int = 64) -> C
     ``ceil(ln(1e-12) / ln(n / N))``, at least 1 and capped at ``max_attempts``.
     """
     ratio = n.cast("double") / catalogue.cast("double")
-    need = F.ceil(F.lit(math.log(1e-12)) / F.log(ratio))
+    need = F.ceil(F.try_divide(F.lit(math.log(1e-12)), F.log(ratio)))
     return F.least(F.greatest(F.coalesce(need, F.lit(1)), F.lit(1)), F.lit(max_attempts)).cast("int")
 
 
@@ -71,24 +71,25 @@ def sample_negatives(
     positives = held_out.select(user_col, item_col).distinct()
     index = index_catalogue(catalogue_items, item_col)
     n_items = index.count()
-    per_user = positives.groupBy(user_col).agg(F.count("*").alias("_n")).withColumn("_N", F.lit(n_items).cast("bigint"))
-    per_user = per_user.where((F.col("_n") >= 1) & (F.col("_n") < F.col("_N")))
+    per_user = positives.groupBy(user_col).agg(F.count("*").alias("_held"))
+    per_user = per_user.withColumn("_cat", F.lit(n_items).cast("bigint"))
+    per_user = per_user.where((F.col("_held") >= 1) & (F.col("_held") < F.col("_cat")))
     tries = per_user.select(
         user_col,
-        "_n",
-        "_N",
-        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("draw"),
-        attempts_per_draw(F.col("_n"), F.col("_N"), max_attempts).alias("_R"),
-    ).select(user_col, "_n", "_N", "draw", F.explode(F.sequence(F.lit(0), F.col("_R") - 1)).alias("_r"))
+        "_held",
+        "_cat",
+        F.explode(F.sequence(F.lit(1), F.col("_held").cast("int"))).alias("draw"),
+        attempts_per_draw(F.col("_held"), F.col("_cat"), max_attempts).alias("_tries"),
+    ).select(user_col, "_held", "_cat", "draw", F.explode(F.sequence(F.lit(0), F.col("_tries") - 1)).alias("_r"))
     tries = tries.withColumn(
-        "idx", uniform_index(F.col("_N"), F.lit(seed), F.col(user_col), F.col("draw"), F.col("_r"))
+        "idx", uniform_index(F.col("_cat"), F.lit(seed), F.col(user_col), F.col("draw"), F.col("_r"))
     )
     hits = tries.join(bounded_broadcast(index), "idx").join(positives, [user_col, item_col], "left_anti")
     first = hits.groupBy(user_col, "draw").agg(
-        F.min_by(F.col(item_col), F.col("_r")).alias(item_col), F.first("_n").alias("_n")
+        F.min_by(F.col(item_col), F.col("_r")).alias(item_col), F.first("_held").alias("_held")
     )
-    got = first.groupBy(user_col).agg(F.count("*").alias("_got"), F.first("_n").alias("_n"))
-    short = got.where(F.col("_got") < F.col("_n")).select(user_col)
+    got = first.groupBy(user_col).agg(F.count("*").alias("_got"), F.first("_held").alias("_held"))
+    short = got.where(F.col("_got") < F.col("_held")).select(user_col)
     whole = first.join(short, user_col, "left_anti").select(user_col, F.col("draw").cast("int").alias("draw"), item_col)
     # Only users whose attempts ran out (n close to N) are renumbered.
     renumbered = first.join(short, user_col, "left_semi").select(
