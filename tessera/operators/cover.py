@@ -181,3 +181,38 @@ def vector_indexer(max_categories: int = 40) -> VectorIndexer:
 
 def leaf_model(pipeline_model: PipelineModel):
     return pipeline_model.stages[-1]
+
+
+def _cover_line_fields(lines: DataFrame, value: str, offset: float) -> DataFrame:
+    parts = F.split(F.col(value), ",", -1)
+    nums = F.transform(parts, lambda p: p.try_cast("double"))
+    ok = (F.size(parts) >= 2) & F.forall(parts, lambda p: (p != "") & p.try_cast("double").isNotNull())
+    return lines.select(
+        "*",
+        (F.element_at(nums, -1) - F.lit(offset)).alias("label"),
+        F.slice(nums, 1, F.size(nums) - 1).alias("features"),
+        F.coalesce(ok, F.lit(False)).alias("_ok"),
+    )
+
+
+def parse_cover_lines(lines: DataFrame, value: str = "value", offset: float = 1.0, drop_malformed: bool = False) -> DataFrame:
+    """Comma-separated numeric lines to ``(label, features)``.
+
+    Every value is read as a double; the last minus ``offset`` is the label
+    and the others, in order, are the features.  An empty or non-numeric
+    value fails the job, or drops the line when ``drop_malformed`` (see
+    :func:`cover_line_rejects`).
+    """
+    typed = _cover_line_fields(lines, value, offset)
+    if drop_malformed:
+        typed = typed.where("_ok")
+    else:
+        typed = typed.where(
+            F.when(F.col("_ok"), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("malformed survey line: "), F.col(value))))
+        )
+    return typed.select("label", "features")
+
+
+def cover_line_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lines :func:`parse_cover_lines` cannot read."""
+    return _cover_line_fields(lines, value, 0.0).where(~F.col("_ok")).select(value)

@@ -145,3 +145,22 @@ SELECT np.user_id, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_ne
        COALESCE(w.wins, 0)::DOUBLE / (n_pos * n_neg) AS auc
 FROM np JOIN nn ON np.user_id = nn.user_id LEFT JOIN w ON np.user_id = w.user_id
 """
+
+# Lines, accepted, skipped and rejected lines per source table.
+INGEST_COUNTS_SQL = f"""{_BASE}
+SELECT 'play_lines' AS source, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST((SELECT COUNT(*) FROM plays) AS BIGINT) AS accepted, CAST(0 AS BIGINT) AS skipped,
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM plays) AS BIGINT) AS rejected
+FROM (SELECT DISTINCT file_name, line_no FROM play_lines)
+UNION ALL
+SELECT 'artist_lines', CAST(COUNT(*) AS BIGINT), CAST((SELECT COUNT(*) FROM artists) AS BIGINT), CAST(0 AS BIGINT),
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM artists) AS BIGINT)
+FROM (SELECT DISTINCT file_name, line_no FROM artist_lines)
+UNION ALL
+SELECT 'alias_lines', CAST(COUNT(*) AS BIGINT),
+       CAST((SELECT COUNT(*) FROM alias_ok WHERE alias_id IS NOT NULL AND canonical_id IS NOT NULL) AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE line = '' OR string_split(line, chr(9))[1] = '') AS BIGINT),
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM alias_ok WHERE alias_id IS NOT NULL AND canonical_id IS NOT NULL)
+            - COUNT(*) FILTER (WHERE line = '' OR string_split(line, chr(9))[1] = '') AS BIGINT)
+FROM (SELECT DISTINCT file_name, line_no, line FROM alias_lines)
+"""
