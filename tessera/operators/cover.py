@@ -112,9 +112,10 @@ def category_arities(df: DataFrame, features: list[str], max_categories: int = 4
 
 
 def tree(impurity: str = "gini", max_depth: int = 5, max_bins: int = 32, min_info_gain: float = 0.0, seed: int = 42) -> DecisionTreeClassifier:
+    """Decision tree; node ids are cached per row so deep trees are not re-walked on every level."""
     return DecisionTreeClassifier(
         featuresCol="features", labelCol="label", impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
-        minInfoGain=min_info_gain, seed=seed,
+        minInfoGain=min_info_gain, seed=seed, cacheNodeIds=True,
     )
 
 
@@ -125,7 +126,7 @@ def forest(
     """Random forest that averages class probabilities over its trees."""
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, impurity=impurity, maxDepth=max_depth,
-        maxBins=max_bins, minInfoGain=min_info_gain, featureSubsetStrategy="auto", seed=seed,
+        maxBins=max_bins, minInfoGain=min_info_gain, featureSubsetStrategy="auto", seed=seed, cacheNodeIds=True,
     )
 
 

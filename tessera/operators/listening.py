@@ -20,8 +20,13 @@ _THREE_INTS = rf"\A{SIGNED_DIGITS} {SIGNED_DIGITS} {SIGNED_DIGITS}\z"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``: chunks delivered twice are the same lines."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(file_name, line_no)``: chunks delivered twice are the same lines.
+
+    Repeated rows are whole copies, so grouping on all three columns is the
+    same as keeping one row per position; it also keeps the aggregate a
+    hash aggregate (no per-group string buffer, hence no sort).
+    """
+    return lines.select(*LINE_KEY, "line").distinct()
 
 
 def _play_fields(lines: DataFrame, parse) -> DataFrame:

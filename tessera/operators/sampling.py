@@ -36,14 +36,17 @@ def index_catalogue(items: DataFrame, item_col: str = "artist_id") -> DataFrame:
     return ranked.select(item_col, F.col("idx").cast("bigint").alias("idx"))
 
 
-def attempts_per_draw(n: Column, catalogue: Column, max_attempts: int = 64) -> Column:
-    """Rejection attempts for each draw of a user with ``n`` excluded items.
-
-    Chosen so that a draw fails with probability at most 1e-12:
-    ``ceil(ln(1e-12) / ln(n / N))``, at least 1 and capped at ``max_attempts``.
+def attempts_per_draw(n: Column, catalogue: Column, max_attempts: int = 64, miss: float = 1e-6) -> Column:
+    """Rejection attempts for each draw of a user with ``n`` excluded items out of ``N``.
+
+    A draw misses with probability ``(n / N) ** R``; choosing
+    ``R = ceil(ln(miss / n) / ln(n / N))`` keeps the chance that any of the
+    user's ``n`` draws misses below ``miss``.  Typical users (n much smaller
+    than N) need two or three attempts per draw.  R is at least 1 and at most
+    ``max_attempts``.
     """
     ratio = n.cast("double") / catalogue.cast("double")
-    need = F.ceil(F.try_divide(F.lit(math.log(1e-12)), F.log(ratio)))
+    need = F.ceil(F.try_divide(F.log(F.lit(miss) / n.cast("double")), F.log(ratio)))
     return F.least(F.greatest(F.coalesce(need, F.lit(1)), F.lit(1)), F.lit(max_attempts)).cast("int")
 
 
@@ -69,7 +72,8 @@ def sample_negatives(
     Returns ``(user_col, draw, item_col)``.
     """
     positives = held_out.select(user_col, item_col).distinct()
-    index = index_catalogue(catalogue_items, item_col)
+    # Materialised once in the shared checkpoint folder: it is counted, size-checked and joined.
+    index = index_catalogue(catalogue_items, item_col).checkpoint()
     n_items = index.count()
     per_user = positives.groupBy(user_col).agg(F.count("*").alias("_held"))
     per_user = per_user.withColumn("_cat", F.lit(n_items).cast("bigint"))
