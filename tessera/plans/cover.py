@@ -8,6 +8,8 @@ all data work runs in Spark.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -227,15 +229,22 @@ def cover_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forest_tuning_job(_decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False))["grid"]
 
 
-def holdout_grid_search(data: DataFrame, estimator, points: list[dict]) -> list[tuple]:
-    """Fit each point on 'train', score on 'cv' and 'train'; refit the first best on train+cv and score 'test'."""
+def holdout_grid_search(data: DataFrame, estimator, points: list[dict], parallelism: int = 4) -> list[tuple]:
+    """Fit each point on 'train', score on 'cv' and 'train'; refit the first best on train+cv and score 'test'.
+
+    Points are fitted concurrently (``parallelism`` Spark jobs at a time) over
+    the cached train and cv rows, as ``TrainValidationSplit`` does.
+    """
     train = data.where("split = 'train'").cache()
     cv = data.where("split = 'cv'").cache()
+
+    def evaluate(p: dict) -> tuple:
+        model = estimator.copy({getattr(estimator, k): v for k, v in p.items()}).fit(train)
+        return p, CV.accuracy(model.transform(cv)), CV.accuracy(model.transform(train))
+
     try:
-        scored = []
-        for p in points:
-            model = estimator.copy({getattr(estimator, k): v for k, v in p.items()}).fit(train)
-            scored.append((p, CV.accuracy(model.transform(cv)), CV.accuracy(model.transform(train))))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scored = list(pool.map(evaluate, points))
         best = max(range(len(points)), key=lambda i: (scored[i][1], -i))
     finally:
         train.unpersist()

@@ -85,3 +85,8 @@ FIELD_REPORT_SQL = "SELECT * FROM (" + " UNION ALL ".join(
        FROM match_pairs"""
     for f in _FIELDS
 ) + ") ORDER BY delta DESC NULLS LAST, total DESC NULLS LAST, field"
+
+# Compared pairs per class, largest first.
+PAIR_CLASS_COUNTS_SQL = """
+SELECT is_match, CAST(COUNT(*) AS BIGINT) AS n FROM match_pairs GROUP BY is_match ORDER BY n DESC, is_match
+"""

@@ -200,3 +200,8 @@ def ingest_listening_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest_listening(
         _lines(spark, sf_dir, "play_lines"), _lines(spark, sf_dir, "artist_lines"), _lines(spark, sf_dir, "alias_lines"), out
     )
+
+
+def artist_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct canonical artists of the plays numbered 0..N-1 in id order (the sampling catalogue)."""
+    return SP.index_catalogue(_canonical(spark, sf_dir).select("artist_id"))

@@ -164,3 +164,9 @@ SELECT 'alias_lines', CAST(COUNT(*) AS BIGINT),
             - COUNT(*) FILTER (WHERE line = '' OR string_split(line, chr(9))[1] = '') AS BIGINT)
 FROM (SELECT DISTINCT file_name, line_no, line FROM alias_lines)
 """
+
+# Distinct canonical artists numbered from 0 in id order.
+ARTIST_CATALOGUE_SQL = f"""{_BASE}
+SELECT artist_id, CAST(row_number() OVER (ORDER BY artist_id) - 1 AS BIGINT) AS idx
+FROM (SELECT DISTINCT artist_id FROM canonical)
+"""

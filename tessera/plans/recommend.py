@@ -171,3 +171,32 @@ def als_grid_search(spark: SparkSession, sf_dir: str, grid: list[tuple[int, floa
         negatives.unpersist()
     frame = spark.createDataFrame(rows, "rank int, reg double, alpha double, mean_auc double, users bigint")
     return frame.orderBy(F.desc_nulls_last("mean_auc"), "rank", "reg", "alpha")
+
+
+def recommendations_for_users(
+    plays: DataFrame, artists: DataFrame, users: DataFrame, model, n: int = 5
+) -> DataFrame:
+    """Top ``n`` artists for each listed user as ordered id and name lists.
+
+    An artist with several catalogue names shows the smallest; one without
+    a name shows NULL.
+    """
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
+    top = RC.top_items(model, users, n).join(names, "artist_id", "left")
+    lists = top.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "artist_id", "name"))).alias("_r"))
+    return lists.select(
+        "user_id",
+        F.transform("_r", lambda r: r["artist_id"]).alias("artists"),
+        F.transform("_r", lambda r: r["name"]).alias("names"),
+    )
+
+
+def busiest_users_recommendations(spark: SparkSession, sf_dir: str, users: int = 100) -> DataFrame:
+    """Named top-five lists for the ``users`` users with most rows, from the model fitted on all plays."""
+    plays = PL._canonical(spark, sf_dir)
+    who = (
+        plays.groupBy("user_id").agg(F.count("*").alias("_rows"))
+        .orderBy(F.desc("_rows"), "user_id").limit(users).select("user_id")
+    )
+    model = RC.fit(plays, _estimator(BUILD_SETTINGS))
+    return recommendations_for_users(plays, PL.parse_artist_lines(spark, sf_dir), who, model)

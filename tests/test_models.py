@@ -106,3 +106,10 @@ def test_holdout_search_picks_one_best(spark, sf001):
     best = [r for r in rows if r.best][0]
     assert best.cv_accuracy == max(r.cv_accuracy for r in rows)
     assert best.test_accuracy >= 0.5
+
+
+def test_busiest_users_lists(spark, sf001):
+    rows = recommend.busiest_users_recommendations(spark, sf001).collect()
+    assert 0 < len(rows) <= 100
+    for r in rows:
+        assert len(r.artists) == 5 == len(set(r.artists)) and len(r.names) == 5

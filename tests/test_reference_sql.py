@@ -35,6 +35,7 @@ CASES = [
     (cover.cover_chance_baseline, cover_sql.COVER_CHANCE_BASELINE_SQL),
     (streams.stream_tokens, streams_sql.STREAM_TOKENS_SQL),
     (streams.word_counts_by_file, streams_sql.WORD_COUNTS_BY_FILE_SQL),
+    (listening.artist_catalogue, listening_sql.ARTIST_CATALOGUE_SQL),
 ]
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -59,6 +60,11 @@ def test_top_artists_in_order(spark, folder, con):
     check(listening.top_artists(spark, folder), con, listening_sql.TOP_ARTISTS_SQL, ordered=True)
 
 
+@pytest.mark.parametrize("fn", [linkage.pair_class_counts, linkage.pair_class_counts_sql])
+def test_class_counts_in_order(spark, folder, con, fn):
+    check(fn(spark, folder), con, linkage_sql.PAIR_CLASS_COUNTS_SQL, ordered=True)
+
+
 def test_field_report_in_order(spark, folder, con):
     from tessera.sources.tables import read_table
 
