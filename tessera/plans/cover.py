@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -162,7 +161,7 @@ def _grid(**axes) -> list[dict]:
 TREE_TUNING_GRID = _grid(impurity=["gini", "entropy"], maxDepth=[1, 20], maxBins=[40, 300], minInfoGain=[0.0, 0.05])
 
 
-def _tuning_rows(spark: SparkSession, tvs_model, points: list[dict], test: DataFrame, train: DataFrame, train_acc: bool) -> list:
+def _tuning_rows(tvs_model, points: list[dict], test: DataFrame, train: DataFrame, train_acc: bool) -> list:
     best = max(range(len(points)), key=lambda i: (tvs_model.validationMetrics[i], -i))
     model = tvs_model.bestModel
     test_acc = CV.accuracy(model.transform(test))
@@ -170,13 +169,13 @@ def _tuning_rows(spark: SparkSession, tvs_model, points: list[dict], test: DataF
     return [(p, float(tvs_model.validationMetrics[i]), i == best, test_acc, tr_acc) for i, p in enumerate(points)]
 
 
-def _tree_tuning(spark: SparkSession, data: DataFrame, stages: list, feature_cols: list[str]) -> DataFrame:
+def _tree_tuning(spark: SparkSession, data: DataFrame, stages: list) -> DataFrame:
     train, test = data.where("split = 'train'").cache(), data.where("split = 'test'")
     try:
         est = CV.tree(seed=SEED)
         maps = [{getattr(est, k): v for k, v in p.items()} for p in TREE_TUNING_GRID]
         tvs = CV.tune_with_split(train, stages, est, maps, seed=SEED)
-        rows = _tuning_rows(spark, tvs, TREE_TUNING_GRID, test, train, True)
+        rows = _tuning_rows(tvs, TREE_TUNING_GRID, test, train, True)
     finally:
         train.unpersist()
     schema = "impurity string, max_depth int, max_bins int, min_info_gain double, validation_accuracy double, best boolean, test_accuracy double, train_accuracy double"
@@ -189,14 +188,14 @@ def cover_tree_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """16-point tree grid on raw features with an internal 90/10 validation split; best refitted and tested."""
     rows = CV.split_plots(CV.labelled(_samples(spark, sf_dir), CV.RAW_FEATURES), CV.TWO_WAY)
     assembler = VectorAssembler(inputCols=CV.RAW_FEATURES, outputCol="features")
-    return _tree_tuning(spark, rows, [assembler], CV.RAW_FEATURES)
+    return _tree_tuning(spark, rows, [assembler])
 
 
 def cover_categorical_tree_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same grid on decoded features, small-range features detected as categorical."""
     rows = _decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False)
     assembler = VectorAssembler(inputCols=CV.DECODED_FEATURES, outputCol="raw_features")
-    return _tree_tuning(spark, rows, [assembler, CV.vector_indexer(40)], CV.DECODED_FEATURES)
+    return _tree_tuning(spark, rows, [assembler, CV.vector_indexer(40)])
 
 
 FOREST_TUNING_GRID = _grid(minInfoGain=[0.0, 0.05], numTrees=[1, 10])
@@ -211,7 +210,7 @@ def forest_tuning_job(data: DataFrame) -> dict:
         maps = [{getattr(est, k): v for k, v in p.items()} for p in FOREST_TUNING_GRID]
         assembler = VectorAssembler(inputCols=CV.DECODED_FEATURES, outputCol="raw_features")
         tvs = CV.tune_with_split(train, [assembler, CV.vector_indexer(40)], est, maps, seed=SEED)
-        rows = _tuning_rows(spark, tvs, FOREST_TUNING_GRID, test, train, False)
+        rows = _tuning_rows(tvs, FOREST_TUNING_GRID, test, train, False)
     finally:
         train.unpersist()
     best = tvs.bestModel

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import evaluation as EV
 from tessera.operators import listening as LS
 from tessera.operators import sampling as SP
-from tessera.session import run_folder
+from tessera.session import keyed_folder
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -195,8 +195,12 @@ def ingest_listening(
 
 
 def ingest_listening_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest the three raw line tables into a fresh run folder and report what was accepted."""
-    out = run_folder(spark, "listening-ingest")
+    """Ingest the three raw line tables and report what was accepted.
+
+    The output folder is fixed by the input folder, so a re-run or a restart
+    after a failure overwrites the same tables instead of adding a copy.
+    """
+    out = keyed_folder(spark, "listening-ingest", sf_dir)
     return ingest_listening(
         _lines(spark, sf_dir, "play_lines"), _lines(spark, sf_dir, "artist_lines"), _lines(spark, sf_dir, "alias_lines"), out
     )

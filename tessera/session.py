@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keyed_folder(spark: SparkSession, name: str, key: str) -> str:
+    """A folder below the shared root fixed by ``key``: re-running a job on the same input reuses it."""
+    digest = hashlib.md5(key.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/tessera/{name}-{digest}"

@@ -51,3 +51,11 @@ def read_cover_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files below ``path``, one ``value`` row per line."""
     return spark.read.option("recursiveFileLookup", "true").text(path)
+
+
+def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """Many CSV files (a glob or folder) read as strings with positional names; header lines stay as data.
+
+    Useful for a first look at a delivery before its schema is settled.
+    """
+    return spark.read.option("header", "false").csv(path)

@@ -5,7 +5,6 @@ import tempfile
 import time
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.streaming.source import file_lines, file_stream
 from tessera.streaming.wordcount import start_line_capture, start_word_counts
