@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import prefix_below
+from tessera.functions.frames import grouped_prefix_below, prefix_below
 
 
 def item_totals(train: DataFrame, item_col: str = "artist_id", weight_col: str = "play_count") -> DataFrame:
@@ -31,7 +31,9 @@ def user_auc(positives: DataFrame, negatives: DataFrame, user_col: str = "user_i
     Ties count as wrong and repeated rows count each time.  Instead of forming
     the pairs, rows are first counted per (user, score) — a user contributes
     at most one row per distinct score — and a running sum of negatives below
-    each score gives the winning pairs.  Users lacking either side drop out.
+    each score gives the winning pairs.  The running sum is range-partitioned
+    on (user, score), so a user with a third of all rows is split across
+    tasks.  Users lacking either side drop out.
 
     Returns ``(user_col, n_pos, n_neg, auc)``.
     """
@@ -40,8 +42,7 @@ def user_auc(positives: DataFrame, negatives: DataFrame, user_col: str = "user_i
     counted = pos.unionByName(neg).groupBy(user_col, score_col).agg(
         F.sum("_p").cast("bigint").alias("_p"), F.sum("_q").cast("bigint").alias("_q")
     )
-    lower = Window.partitionBy(user_col).orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    wins = counted.withColumn("_below", F.coalesce(F.sum("_q").over(lower), F.lit(0)))
+    wins = grouped_prefix_below(counted, user_col, score_col, "_q", "_below")
     per_user = wins.groupBy(user_col).agg(
         F.sum("_p").alias("n_pos"),
         F.sum("_q").alias("n_neg"),
@@ -74,7 +75,8 @@ def catalogue_user_auc(
     positive with score s the winning negatives are the catalogue items below
     s minus the user's own held-out items below s: a global running count
     over the catalogue plus a per-user running count over the user's
-    distinct items.
+    distinct items; both running counts are range-partitioned, never one task
+    per user.
     """
     cat_hist = item_scores.groupBy(score_col).agg(F.count("*").cast("bigint").alias("_cnt"))
     cat_below = prefix_below(cat_hist, score_col, "_cnt", out="_cat_below").select(score_col, "_cat_below")
@@ -82,8 +84,7 @@ def catalogue_user_auc(
 
     own = positives.select(user_col, item_col, score_col).distinct()
     own_hist = own.groupBy(user_col, score_col).agg(F.count("*").alias("_d"))
-    lower = Window.partitionBy(user_col).orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    own_below = own_hist.withColumn("_own_below", F.coalesce(F.sum("_d").over(lower), F.lit(0)))
+    own_below = grouped_prefix_below(own_hist, user_col, score_col, "_d", "_own_below")
     n_own = own_hist.groupBy(user_col).agg(F.sum("_d").alias("_n"))
 
     pos_hist = positives.groupBy(user_col, score_col).agg(F.count("*").alias("_p"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import prefix_below
+from tessera.functions.frames import grouped_prefix_below, prefix_below
 from tessera.operators import evaluation as EV
 from tessera.operators import linkage as LK
 from tessera.operators import listening as LS
@@ -128,6 +128,24 @@ def test_prefix_below_matches_running_sum(spark):
     assert got == want
 
 
+def test_grouped_prefix_below_with_one_heavy_group(spark):
+    # Group 0 holds most rows, as a hot user would.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id") % 7 + 1).alias("g"),
+        (F.col("id") * 13 % 5003).cast("double").alias("s"),
+        (F.col("id") % 3).alias("w"),
+    ).groupBy("g", "s").agg(F.sum("w").alias("w"))
+    got = {(r.g, r.s): r.below for r in grouped_prefix_below(df, "g", "s", "w").collect()}
+    rows = sorted((r.g, r.s, r.w) for r in df.collect())
+    want, run, last = {}, 0, None
+    for g, s_, w in rows:
+        if g != last:
+            run, last = 0, g
+        want[(g, s_)] = run
+        run += w
+    assert got == want
+
+
 def test_sampled_negatives_laws(spark):
     catalogue = spark.createDataFrame([(i,) for i in range(1, 21)], "artist_id int")
     held = spark.createDataFrame(
