@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import bounded_broadcast, prefix_below
+from tessera.functions.frames import bounded_broadcast, grouped_prefix_below, prefix_below
 from tessera.functions.hashing import md5_bucket, uniform_index
 
 
@@ -77,13 +77,17 @@ def sample_negatives(
     per_user = positives.groupBy(user_col).agg(F.count("*").alias("_held"))
     per_user = per_user.withColumn("_cat", F.lit(n_items).cast("bigint"))
     per_user = per_user.where((F.col("_held") >= 1) & (F.col("_held") < F.col("_cat")))
-    tries = per_user.select(
+    draws = per_user.select(
         user_col,
         "_held",
         "_cat",
         F.explode(F.sequence(F.lit(1), F.col("_held").cast("int"))).alias("draw"),
         attempts_per_draw(F.col("_held"), F.col("_cat"), max_attempts).alias("_tries"),
-    ).select(user_col, "_held", "_cat", "draw", F.explode(F.sequence(F.lit(0), F.col("_tries") - 1)).alias("_r"))
+    )
+    # Spread each user's draws before multiplying them by their attempts.
+    tries = draws.repartition(user_col, "draw").select(
+        user_col, "_held", "_cat", "draw", F.explode(F.sequence(F.lit(0), F.col("_tries") - 1)).alias("_r")
+    )
     tries = tries.withColumn(
         "idx", uniform_index(F.col("_cat"), F.lit(seed), F.col(user_col), F.col("draw"), F.col("_r"))
     )
@@ -94,10 +98,9 @@ def sample_negatives(
     got = first.groupBy(user_col).agg(F.count("*").alias("_got"), F.first("_held").alias("_held"))
     short = got.where(F.col("_got") < F.col("_held")).select(user_col)
     whole = first.join(short, user_col, "left_anti").select(user_col, F.col("draw").cast("int").alias("draw"), item_col)
-    # Only users whose attempts ran out (n close to N) are renumbered.
-    renumbered = first.join(short, user_col, "left_semi").select(
-        user_col,
-        F.row_number().over(Window.partitionBy(user_col).orderBy("draw")).cast("int").alias("draw"),
-        item_col,
+    # Only users whose attempts ran out (n close to N) are renumbered, by a running count over (user, draw).
+    gaps = first.join(short, user_col, "left_semi").select(user_col, "draw", item_col, F.lit(1).alias("_one"))
+    renumbered = grouped_prefix_below(gaps, user_col, "draw", "_one", "_before").select(
+        user_col, (F.col("_before") + 1).cast("int").alias("draw"), item_col
     )
     return whole.unionByName(renumbered)

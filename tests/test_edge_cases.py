@@ -212,3 +212,13 @@ def test_word_count_batches(spark):
     assert got == {("b0", "a", 2), ("b0", "b", 2), ("b0", "c", 1), ("b0", "", 1), ("b1", "a", 1), ("b1", "A", 1), ("b1", "", 2)}
     toks = [(r.line_no, r.position, r.word) for r in tokens(df.where("drop_file = 'b0'"), "line", ["line_no"]).collect()]
     assert sorted(toks) == [(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (2, 1, "b"), (2, 2, ""), (2, 3, "c")]
+
+
+def test_short_users_are_renumbered(spark):
+    catalogue = spark.createDataFrame([(i,) for i in range(200)], "artist_id int")
+    held = spark.createDataFrame([(1, a) for a in range(199)] + [(2, 5)], "user_id int, artist_id int")
+    rows = SP.sample_negatives(held, catalogue, seed=3, max_attempts=64).collect()
+    mine = sorted(r.draw for r in rows if r.user_id == 1)
+    assert 0 < len(mine) < 199 and mine == list(range(1, len(mine) + 1))
+    assert {r.artist_id for r in rows if r.user_id == 1} == {199}
+    assert [r.draw for r in rows if r.user_id == 2] == [1]
