@@ -1,4 +1,7 @@
-"""Small hand-made inputs with known answers, one per parsing or evaluation rule."""
+"""Small hand-made inputs with known answers, one per parsing or evaluation rule.
+
+Every line, id and score below is made up for the test.
+"""
 
 import math
 
