@@ -92,9 +92,10 @@ def sample_negatives(
         "idx", uniform_index(F.col("_cat"), F.lit(seed), F.col(user_col), F.col("draw"), F.col("_r"))
     )
     hits = tries.join(bounded_broadcast(index), "idx").join(positives, [user_col, item_col], "left_anti")
+    # The accepted draws are written once: counting, splitting and renumbering all read them.
     first = hits.groupBy(user_col, "draw").agg(
         F.min_by(F.col(item_col), F.col("_r")).alias(item_col), F.first("_held").alias("_held")
-    )
+    ).checkpoint()
     got = first.groupBy(user_col).agg(F.count("*").alias("_got"), F.first("_held").alias("_held"))
     short = got.where(F.col("_got") < F.col("_held")).select(user_col)
     whole = first.join(short, user_col, "left_anti").select(user_col, F.col("draw").cast("int").alias("draw"), item_col)
