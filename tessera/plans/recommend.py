@@ -173,9 +173,7 @@ def als_grid_search(spark: SparkSession, sf_dir: str, grid: list[tuple[int, floa
     return frame.orderBy(F.desc_nulls_last("mean_auc"), "rank", "reg", "alpha")
 
 
-def recommendations_for_users(
-    plays: DataFrame, artists: DataFrame, users: DataFrame, model, n: int = 5
-) -> DataFrame:
+def recommendations_for_users(artists: DataFrame, users: DataFrame, model, n: int = 5) -> DataFrame:
     """Top ``n`` artists for each listed user as ordered id and name lists.
 
     An artist with several catalogue names shows the smallest; one without
@@ -199,4 +197,4 @@ def busiest_users_recommendations(spark: SparkSession, sf_dir: str, users: int =
         .orderBy(F.desc("_rows"), "user_id").limit(users).select("user_id")
     )
     model = RC.fit(plays, _estimator(BUILD_SETTINGS))
-    return recommendations_for_users(plays, PL.parse_artist_lines(spark, sf_dir), who, model)
+    return recommendations_for_users(PL.parse_artist_lines(spark, sf_dir), who, model)
