@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -9,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.text import TextBytes, text_slices, windows
 from tessera.session import run_folder
 
+COPY_WORDS = 5
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept back from training: CRC-32 of its id as text leaves 1 when divided by 3."""
@@ -29,6 +34,29 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Keep the row with the smallest id of each group of near copies.
+
+    A label given to one text is given to all its copies, so a single wrong
+    label would otherwise weigh as much as thousands.  Texts whose least hash
+    over all runs of five words is equal count as copies.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = TextBytes.of(batch.column("text")).words()
+            least = np.zeros(batch.num_rows, np.uint64)
+            for n in (1, COPY_WORDS):  # a text of fewer words goes by its words
+                hashes, at = windows(words.hashes, words, n)
+                text, start = np.unique(words.text_of[at] if len(at) else at, return_index=True)
+                if len(at):
+                    least[text] = np.minimum.reduceat(hashes, start)
+            yield batch.append_column("sketch", pa.array(least.view(np.int64)))
+
+    sketched = rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("sketch", T.LongType())]))
+    return sketched.groupBy("sketch").agg(F.min_by(F.struct(*rows.columns), "doc_id").alias("row")).select("row.*")
+
+
 def stored_samples(rows: DataFrame) -> DataFrame:
     """Write training rows of ``label``, ``fold`` and a sparse vector's parts, and read them back as ML vectors.
 

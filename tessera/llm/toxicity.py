@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.labelled import SAMPLE_SCHEMA, is_held_out, labelled_texts, sample_batch, sigmoid, stored_samples
+from tessera.llm.labelled import SAMPLE_SCHEMA, is_held_out, labelled_texts, sample_batch, sigmoid, stored_samples, without_copies
 from tessera.llm.pretokens import HashTable
 from tessera.llm.text import IS_GAP, TextBytes, bucket, text_slices
 
@@ -20,8 +20,9 @@ GRAM_BYTES = (3, 4, 5)
 TOXIC_SCORE = 0.7
 # Labelled documents that the classifier is fitted on at most, and n-grams that it weighs.
 TRAINING_ROWS = 8_000
-MAX_GRAMS = 4_096
+MAX_GRAMS = 8_192
 MIN_DOCUMENTS = 4
+REGULARIZATION = 0.001
 
 _FILTER_BITS = 20
 
@@ -41,7 +42,7 @@ class GramTable:
     def __post_init__(self):
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[bucket(self.grams, _FILTER_BITS)] = True
-        self.numbers = HashTable(16)
+        self.numbers = HashTable(18)
         self.numbers.put(self.grams, np.arange(len(self.grams)))
 
     def found_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +93,9 @@ def _log_count_ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return best.column("gram").to_numpy().view(np.uint64), best.column("ratio").to_numpy()
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel | None:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, regularization: float = REGULARIZATION) -> ToxicityModel | None:
     """Fit on ``labels.toxic`` (1 toxic, 0 not) of documents that are not held out; None without both classes."""
-    rows = labelled_texts(docs, labels.where(~is_held_out(F.col("doc_id"))), "toxic", max_rows).checkpoint()
+    rows = without_copies(labelled_texts(docs, labels.where(~is_held_out(F.col("doc_id"))), "toxic", max_rows)).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
     grams, ratios = _log_count_ratios(rows)
@@ -107,7 +108,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN
             yield sample_batch(batch, parts, [ratios[p] for p in parts], len(grams))
 
     samples = stored_samples(rows.coalesce(8).mapInArrow(run, SAMPLE_SCHEMA))
-    fitted = LogisticRegression(regParam=0.02, maxIter=40, standardization=False).fit(samples)
+    fitted = LogisticRegression(regParam=regularization, maxIter=40, standardization=False).fit(samples)
     return ToxicityModel(table, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
