@@ -6,10 +6,10 @@ factor model, a fixed rule) can be plugged in and compared on the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import grouped_prefix_below, prefix_below
+from tessera.functions.frames import prefix_below
 
 
 def item_totals(train: DataFrame, item_col: str = "artist_id", weight_col: str = "play_count") -> DataFrame:
@@ -32,8 +32,9 @@ def user_auc(positives: DataFrame, negatives: DataFrame, user_col: str = "user_i
     the pairs, rows are first counted per (user, score) — a user contributes
     at most one row per distinct score — and a running sum of negatives below
     each score gives the winning pairs.  The running sum is range-partitioned
-    on (user, score), so a user with a third of all rows is split across
-    tasks.  Users lacking either side drop out.
+    on (user, score) and goes on from user to user; one aggregate that combines
+    map-side takes off what earlier users add.  So a user with a third of all
+    rows is split across tasks.  Users lacking either side drop out.
 
     Returns ``(user_col, n_pos, n_neg, auc)``.
     """
@@ -42,20 +43,27 @@ def user_auc(positives: DataFrame, negatives: DataFrame, user_col: str = "user_i
     counted = pos.unionByName(neg).groupBy(user_col, score_col).agg(
         F.sum("_p").cast("bigint").alias("_p"), F.sum("_q").cast("bigint").alias("_q")
     )
-    wins = grouped_prefix_below(counted, user_col, score_col, "_q", "_below")
-    per_user = wins.groupBy(user_col).agg(
-        F.sum("_p").alias("n_pos"),
-        F.sum("_q").alias("n_neg"),
-        F.sum(F.col("_p") * F.col("_below")).alias("_wins"),
+    per_user = prefix_below(counted, [user_col, score_col], "_q", "_run").groupBy(user_col).agg(
+        F.sum("_p").alias("n_pos"), F.sum("_q").alias("n_neg"), _wins("_run").alias("_wins")
     )
     return per_user.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).select(
         user_col,
         F.col("n_pos").cast("bigint").alias("n_pos"),
         F.col("n_neg").cast("bigint").alias("n_neg"),
-        (F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).cast("double").alias("auc"),
+        (F.col("_wins").cast("double") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))).alias("auc"),
     )
 
 
+def _wins(running: str) -> Column:
+    """Sum of positives times the negatives below them, from a count that starts at the user's least value of ``running``."""
+    return F.sum(_wide("_p") * _wide(running)) - _wide(F.min(running)) * _wide(F.sum("_p"))
+
+
+def _wide(count: str | Column) -> Column:
+    """A count whose product with another does not overflow."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")
+
+
 def mean_auc(per_user: DataFrame) -> DataFrame:
     """Unweighted mean of per-user AUC and the number of users averaged."""
     return per_user.agg(F.avg("auc").alias("mean_auc"), F.count("*").cast("bigint").alias("users"))
@@ -82,24 +90,20 @@ def catalogue_user_auc(
     cat_below = prefix_below(cat_hist, score_col, "_cnt", out="_cat_below").select(score_col, "_cat_below")
     n_items = item_scores.count()
 
-    own = positives.select(user_col, item_col, score_col).distinct()
-    own_hist = own.groupBy(user_col, score_col).agg(F.count("*").alias("_d"))
-    own_below = grouped_prefix_below(own_hist, user_col, score_col, "_d", "_own_below")
-    n_own = own_hist.groupBy(user_col).agg(F.sum("_d").alias("_n"))
-
-    pos_hist = positives.groupBy(user_col, score_col).agg(F.count("*").alias("_p"))
-    joined = (
-        pos_hist.join(own_below, [user_col, score_col])
-        .join(cat_below, score_col)
-        .withColumn("_wins", F.col("_p") * (F.col("_cat_below") - F.col("_own_below")))
+    own = positives.groupBy(user_col, score_col, item_col).agg(F.count("*").alias("_p"))
+    own = own.groupBy(user_col, score_col).agg(F.count("*").alias("_d"), F.sum("_p").alias("_p"))
+    running = prefix_below(own, [user_col, score_col], "_d", "_run").join(cat_below, score_col)
+    per_user = running.groupBy(user_col).agg(
+        F.sum("_p").alias("n_pos"),
+        F.sum("_d").alias("_n"),
+        (F.sum(_wide("_p") * _wide("_cat_below")) - _wins("_run")).alias("_wins"),
     )
-    per_user = joined.groupBy(user_col).agg(F.sum("_p").alias("n_pos"), F.sum("_wins").alias("_wins"))
-    out = per_user.join(n_own, user_col).withColumn("n_neg", F.lit(n_items) - F.col("_n"))
+    out = per_user.withColumn("n_neg", F.lit(n_items) - F.col("_n"))
     return out.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).select(
         user_col,
         F.col("n_pos").cast("bigint").alias("n_pos"),
         F.col("n_neg").cast("bigint").alias("n_neg"),
-        (F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).cast("double").alias("auc"),
+        (F.col("_wins").cast("double") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))).alias("auc"),
     )
 
 
@@ -176,7 +180,7 @@ def chance_accuracy(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
     totals = per_label.agg(
         F.sum("_a").cast("bigint").alias("train_rows"),
         F.sum("_b").cast("bigint").alias("test_rows"),
-        F.sum(F.col("_a") * F.col("_b")).alias("_ab"),
+        F.sum(_wide("_a") * _wide("_b")).alias("_ab"),
     )
     acc = F.try_divide(F.col("_ab").cast("double"), F.col("train_rows").cast("double") * F.col("test_rows"))
     return totals.select(

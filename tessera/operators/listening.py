@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import bounded_broadcast
 from tessera.functions.text import SIGNED_DIGITS, int32_text, int64_text, strip_controls
 
 LINE_KEY = ["file_name", "line_no"]
@@ -36,9 +35,9 @@ def _play_fields(lines: DataFrame, parse) -> DataFrame:
         *LINE_KEY,
         "line",
         body.rlike(_THREE_INTS).alias("_shape"),
-        parse(parts.getItem(0)).alias("user_id"),
-        parse(parts.getItem(1)).alias("artist_id"),
-        parse(parts.getItem(2)).alias("play_count"),
+        parse(F.get(parts, F.lit(0))).alias("user_id"),
+        parse(F.get(parts, F.lit(1))).alias("artist_id"),
+        parse(F.get(parts, F.lit(2))).alias("play_count"),
     )
 
 
@@ -93,7 +92,7 @@ def artist_rejects(lines: DataFrame) -> DataFrame:
 
 def _typed_aliases(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), "\t", -1)
-    first = parts.getItem(0)
+    first = F.get(parts, F.lit(0))
     second = F.get(parts, 1)
     skipped = (F.col("line") == "") | (first == "")
     alias_id = int32_text(first)
@@ -136,13 +135,10 @@ def parse_alias_lines(lines: DataFrame) -> DataFrame:
 def canonicalize_plays(plays: DataFrame, aliases: DataFrame, item_col: str = "artist_id") -> DataFrame:
     """Replace alias item ids with their canonical id, one hop only.
 
-    The alias table is small next to the plays; it is broadcast once its size
-    is proven, otherwise the join shuffles and adaptive execution splits the
-    hot artist's partition.
+    The session's broadcast threshold decides whether the aliases travel to the
+    plays; if not, adaptive execution splits the hot artist's partition.
     """
-    lookup = bounded_broadcast(
-        aliases.select(F.col("alias_id").alias("_alias"), F.col("canonical_id").alias("_canonical"))
-    )
+    lookup = aliases.select(F.col("alias_id").alias("_alias"), F.col("canonical_id").alias("_canonical"))
     joined = plays.join(lookup, plays[item_col] == lookup["_alias"], "left")
     cols = [F.coalesce("_canonical", item_col).alias(item_col) if c == item_col else F.col(c) for c in plays.columns]
     return joined.select(*cols)
@@ -223,14 +219,40 @@ def unresolved_alias_chains(aliases: DataFrame, plays: DataFrame) -> DataFrame:
         F.col("alias_id").alias("_b"), F.col("canonical_id").alias("final_id")
     )
     chains = first.join(second, first["target_id"] == second["_b"]).select("alias_id", "target_id", "final_id")
-    counts = plays.join(chains.select(F.col("alias_id").alias("artist_id")), "artist_id", "left_semi").groupBy(
-        F.col("artist_id").alias("alias_id")
-    ).agg(F.count("*").alias("plays"))
+    # Counted before the join, so an artist with very many plays arrives as one row.
+    counts = plays.groupBy(F.col("artist_id").alias("alias_id")).agg(F.count("*").alias("plays"))
     return chains.join(counts, "alias_id", "left").select(
         "alias_id", "target_id", "final_id", F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays")
     )
 
 
+def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
+    """``alias_id``, ``final_id`` and ``hops``: every alias followed through all mappings to where they end.
+
+    An id that is no alias, or is mapped to itself, is an end.  Aliases on or
+    leading into a loop of several ids have none, so their values are null.
+    Each round joins the paths found so far end to end and so doubles them;
+    long chains take few rounds.
+    """
+    paths = aliases.select(
+        "alias_id", F.col("canonical_id").alias("final_id"), (F.col("canonical_id") != F.col("alias_id")).cast("long").alias("hops")
+    ).checkpoint()
+    going_on = aliases.where("alias_id != canonical_id").select(F.col("alias_id").alias("final_id"))
+    before, open_paths = None, paths.join(going_on, "final_id", "left_semi").count()
+    # Where a path is open after a doubling, shorter ones to the same end closed; if none did, only loops are left.
+    while open_paths and open_paths != before:
+        onward = paths.select(F.col("alias_id").alias("final_id"), F.col("final_id").alias("_next"), F.col("hops").alias("_more"))
+        paths = paths.join(onward, "final_id", "left").select(
+            "alias_id", F.coalesce("_next", "final_id").alias("final_id"), (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops")
+        ).checkpoint()
+        before, open_paths = open_paths, paths.join(going_on, "final_id", "left_semi").count()
+    loops = going_on.withColumn("_loop", F.lit(True))
+    ended = F.col("_loop").isNull()
+    return paths.join(loops, "final_id", "left").select(
+        "alias_id", F.when(ended, F.col("final_id")).alias("final_id"), F.when(ended, F.col("hops")).cast("int").alias("hops")
+    )
+
+
 def busiest_user(plays: DataFrame) -> DataFrame:
     """One-row frame with the user having the most rows (smallest id on ties)."""
     return (

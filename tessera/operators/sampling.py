@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import bounded_broadcast, grouped_prefix_below, prefix_below
+from tessera.functions.frames import prefix_below
 from tessera.functions.hashing import md5_bucket, uniform_index
 
 
@@ -35,73 +35,41 @@ def index_catalogue(items: DataFrame, item_col: str = "artist_id") -> DataFrame:
     return ranked.select(item_col, F.col("idx").cast("bigint").alias("idx"))
 
 
-def attempts_per_draw(n: Column, catalogue: Column, max_attempts: int = 64, miss: float = 1e-6) -> Column:
-    """Rejection attempts for each draw of a user with ``n`` excluded items out of ``N``.
-
-    A draw misses with probability ``(n / N) ** R``; choosing
-    ``R = ceil(ln(miss / n) / ln(n / N))`` keeps the chance that any of the
-    user's ``n`` draws misses below ``miss``.  Typical users (n much smaller
-    than N) need two or three attempts per draw.  R is at least 1 and at most
-    ``max_attempts``.
-    """
-    ratio = n.cast("double") / catalogue.cast("double")
-    need = F.ceil(F.try_divide(F.log(F.lit(miss) / n.cast("double")), F.log(ratio)))
-    return F.least(F.greatest(F.coalesce(need, F.lit(1)), F.lit(1)), F.lit(max_attempts)).cast("int")
-
-
 def sample_negatives(
     held_out: DataFrame,
     catalogue_items: DataFrame,
     user_col: str = "user_id",
     item_col: str = "artist_id",
     seed: int = 42,
-    max_attempts: int = 64,
 ) -> DataFrame:
     """Per user, ``n`` uniform draws with replacement from the catalogue minus the user's ``n`` held-out items.
 
     ``held_out`` holds (user, item) rows; ``n`` counts the user's distinct
-    items.  Users with ``n = N`` get none.  Each draw ``k`` is the first of up
-    to R seeded attempts ``hash(seed, user, k, r) mod N`` that lands outside
-    the user's items (rejection sampling, hence exactly uniform).  Work is
-    keyed by (user, draw) and (user, item), never by user alone, so a user
-    with a third of all rows still spreads over every task.  A user whose
-    draws run out of attempts (only when n is close to N) gets fewer draws,
-    renumbered 1..count.
+    items.  Users with ``n = N`` (the whole catalogue) get none; all others get
+    exactly ``n``.
 
-    Returns ``(user_col, draw, item_col)``.
+    Each held-out item supplies one draw: a hashed number r below N - n, which
+    stands for the (r + 1)-th catalogue item that the user does not hold out.
+    The number of held-out items before it turns r into a catalogue position.
+    That number is a running count over (user, position), spread over all tasks
+    by range partitioning, so a user with a third of all rows is no hot spot.
+
+    Returns ``(user_col, draw, item_col)`` with draws 1 to n.
     """
-    positives = held_out.select(user_col, item_col).distinct()
-    # Materialised once in the shared checkpoint folder: it is counted, size-checked and joined.
+    # Materialised once in the shared checkpoint folder: it is counted and joined twice.
     index = index_catalogue(catalogue_items, item_col).checkpoint()
-    n_items = index.count()
-    per_user = positives.groupBy(user_col).agg(F.count("*").alias("_held"))
-    per_user = per_user.withColumn("_cat", F.lit(n_items).cast("bigint"))
-    per_user = per_user.where((F.col("_held") >= 1) & (F.col("_held") < F.col("_cat")))
-    draws = per_user.select(
-        user_col,
-        "_held",
-        "_cat",
-        F.explode(F.sequence(F.lit(1), F.col("_held").cast("int"))).alias("draw"),
-        attempts_per_draw(F.col("_held"), F.col("_cat"), max_attempts).alias("_tries"),
-    )
-    # Spread each user's draws before multiplying them by their attempts.
-    tries = draws.repartition(user_col, "draw").select(
-        user_col, "_held", "_cat", "draw", F.explode(F.sequence(F.lit(0), F.col("_tries") - 1)).alias("_r")
-    )
-    tries = tries.withColumn(
-        "idx", uniform_index(F.col("_cat"), F.lit(seed), F.col(user_col), F.col("draw"), F.col("_r"))
-    )
-    hits = tries.join(bounded_broadcast(index), "idx").join(positives, [user_col, item_col], "left_anti")
-    # The accepted draws are written once: counting, splitting and renumbering all read them.
-    first = hits.groupBy(user_col, "draw").agg(
-        F.min_by(F.col(item_col), F.col("_r")).alias(item_col), F.first("_held").alias("_held")
-    ).checkpoint()
-    got = first.groupBy(user_col).agg(F.count("*").alias("_got"), F.first("_held").alias("_held"))
-    short = got.where(F.col("_got") < F.col("_held")).select(user_col)
-    whole = first.join(short, user_col, "left_anti").select(user_col, F.col("draw").cast("int").alias("draw"), item_col)
-    # Only users whose attempts ran out (n close to N) are renumbered, by a running count over (user, draw).
-    gaps = first.join(short, user_col, "left_semi").select(user_col, "draw", item_col, F.lit(1).alias("_one"))
-    renumbered = grouped_prefix_below(gaps, user_col, "draw", "_one", "_before").select(
-        user_col, (F.col("_before") + 1).cast("int").alias("draw"), item_col
+    held = held_out.select(user_col, item_col).distinct().join(index, item_col)
+    numbered = prefix_below(held.select(user_col, "idx", F.lit(1).alias("_one")), [user_col, "idx"], "_one", "_run")
+    per_user = numbered.groupBy(user_col).agg(F.min("_run").alias("_start"), F.count("*").alias("_held"))
+    items = numbered.join(per_user, user_col).select(
+        user_col, "_start", (F.lit(index.count()) - F.col("_held")).alias("_free"), (F.col("_run") - F.col("_start")).alias("_k"), "idx"
     )
-    return whole.unionByName(renumbered)
+    # An item at place idx with k held-out ones before it has idx - k free ones before it.
+    free_item = uniform_index(F.greatest("_free", F.lit(1)), F.lit(seed), F.col(user_col), F.col("_k"))
+    item = F.struct((F.col("idx") - F.col("_k")).alias("_at"), F.lit(0).alias("_draws"), F.lit(1).alias("_one"))
+    draw = F.struct(free_item.alias("_at"), F.lit(1).alias("_draws"), F.lit(0).alias("_one"))
+    event = F.array(item, F.when(F.col("_free") > 0, draw))
+    events = items.select(user_col, "_start", "_k", F.explode(event).alias("_e")).where("_e IS NOT NULL").select(user_col, "_start", "_k", "_e.*")
+    placed = prefix_below(events, [user_col, "_at", "_draws", "_k"], "_one", "_before").where("_draws = 1")
+    drawn = placed.select(user_col, (F.col("_k") + 1).cast("int").alias("draw"), (F.col("_at") + F.col("_before") - F.col("_start")).alias("idx"))
+    return drawn.join(index, "idx").select(user_col, "draw", item_col)

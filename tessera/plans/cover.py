@@ -59,7 +59,7 @@ def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def class_priors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cover type's share of labelled plots within each 80/10/10 split."""
     rows = CV.split_plots(_samples(spark, sf_dir).where(F.col(CV.LABEL).isNotNull()), CV.THREE_WAY)
-    return EV.class_priors(rows, CV.LABEL, by=["split"]).select("split", CV.LABEL, "n", "share")
+    return EV.class_priors(rows, CV.LABEL, by=["split"]).select("split", CV.LABEL, "n", "share").orderBy("split", CV.LABEL)
 
 
 def cover_chance_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import evaluation as EV
 from tessera.operators import listening as LS
 from tessera.operators import sampling as SP
-from tessera.session import keyed_folder
+from tessera.session import keyed_folder, run_folder
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -116,9 +116,11 @@ def split_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    plays = _canonical(spark, sf_dir)
-    split = split_plays_frame(plays)
-    return plays, split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    # Stored once: training, scoring and sampling all read it, and none parses the log again.
+    stored = run_folder(spark, "split-plays")
+    split_plays_frame(_canonical(spark, sf_dir)).write.parquet(stored)
+    split = spark.read.parquet(stored)
+    return split.drop("split"), split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
 def popularity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,6 +144,18 @@ def popularity_user_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return EV.catalogue_user_auc(positives, catalogue)
 
 
+def skewed_user_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-user AUC of stored recommender scores; rows without a score are left out."""
+    scored = read_table(spark, sf_dir, "scored_plays").where("score IS NOT NULL AND NOT isnan(score)")
+    scored = scored.select("user_id", (F.col("score") + 0.0).alias("score"), "held_out")
+    return EV.user_auc(scored.where("held_out"), scored.where("NOT held_out"))
+
+
+def alias_chain_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the chain of mappings of every alias ends, and its length."""
+    return LS.resolve_alias_chains(LS.parse_alias_lines(_lines(spark, sf_dir, "alias_lines")))
+
+
 def popularity_mean_auc(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Mean per-user AUC of the popularity baseline with sampled negatives."""
     plays, train, test = _split(spark, sf_dir)

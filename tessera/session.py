@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,5 +33,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def keyed_folder(spark: SparkSession, name: str, key: str) -> str:
     """A folder below the shared root fixed by ``key``: re-running a job on the same input reuses it."""
+    # A session's checkpoints go to a new folder below the configured one; keyed folders lie beside it.
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    root = posixpath.dirname(checkpoints.rstrip("/")) if checkpoints else shared_root(spark)
     digest = hashlib.md5(key.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tessera/{name}-{digest}"
+    return f"{root}/tessera/{name}-{digest}"

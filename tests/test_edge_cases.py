@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tessera.functions.frames import grouped_prefix_below, prefix_below
+from tessera.functions.frames import prefix_below
 from tessera.operators import evaluation as EV
 from tessera.operators import linkage as LK
 from tessera.operators import listening as LS
@@ -131,22 +131,14 @@ def test_prefix_below_matches_running_sum(spark):
     assert got == want
 
 
-def test_grouped_prefix_below_with_one_heavy_group(spark):
-    # Group 0 holds most rows, as a hot user would.
-    df = spark.range(0, 3000).select(
-        F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id") % 7 + 1).alias("g"),
-        (F.col("id") * 13 % 5003).cast("double").alias("s"),
-        (F.col("id") % 3).alias("w"),
-    ).groupBy("g", "s").agg(F.sum("w").alias("w"))
-    got = {(r.g, r.s): r.below for r in grouped_prefix_below(df, "g", "s", "w").collect()}
-    rows = sorted((r.g, r.s, r.w) for r in df.collect())
-    want, run, last = {}, 0, None
-    for g, s_, w in rows:
-        if g != last:
-            run, last = 0, g
-        want[(g, s_)] = run
-        run += w
-    assert got == want
+def test_prefix_below_spreads_one_heavy_group(spark):
+    rows = [(1, i, i % 3) for i in range(900)] + [(2, i, 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "g int, s int, w long")
+    got = {(r.g, r.s): r.below for r in prefix_below(df, ["g", "s"], "w").collect()}
+    total = 0
+    for g, s, w in rows:
+        assert got[g, s] == total
+        total += w
 
 
 def test_sampled_negatives_laws(spark):
@@ -217,11 +209,22 @@ def test_word_count_batches(spark):
     assert sorted(toks) == [(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (2, 1, "b"), (2, 2, ""), (2, 3, "c")]
 
 
-def test_short_users_are_renumbered(spark):
+def test_every_user_gets_as_many_negatives_as_held_out_items(spark):
     catalogue = spark.createDataFrame([(i,) for i in range(200)], "artist_id int")
-    held = spark.createDataFrame([(1, a) for a in range(199)] + [(2, 5)], "user_id int, artist_id int")
-    rows = SP.sample_negatives(held, catalogue, seed=3, max_attempts=64).collect()
-    mine = sorted(r.draw for r in rows if r.user_id == 1)
-    assert 0 < len(mine) < 199 and mine == list(range(1, len(mine) + 1))
-    assert {r.artist_id for r in rows if r.user_id == 1} == {199}
-    assert [r.draw for r in rows if r.user_id == 2] == [1]
+    held = {u: set(range(u, u + n)) for u, n in [(1, 199), (2, 1), (3, 190), (4, 100)]} | {5: set(range(200))}
+    rows = spark.createDataFrame([(u, a) for u, items in held.items() for a in items], "user_id int, artist_id int")
+    got = SP.sample_negatives(rows, catalogue, seed=3).collect()
+    for user, items in held.items():
+        mine = [r for r in got if r.user_id == user]
+        assert sorted(r.draw for r in mine) == (list(range(1, len(items & set(range(200))) + 1)) if user != 5 else [])
+        assert not {r.artist_id for r in mine} & items
+    drawn = [r.artist_id for r in got if r.user_id == 4]
+    free = set(range(200)) - held[4]
+    assert len(set(drawn)) > 45 and abs(sum(drawn) / len(drawn) - sum(free) / len(free)) < 25  # spread over all free items
+
+
+def test_chance_accuracy_of_billions_of_rows(spark):
+    counts = spark.createDataFrame([(1, 4_000_000_000, 4_000_000_000)], "label int, _a long, _b long")
+    from tessera.operators.evaluation import _wide
+
+    assert int(counts.select(F.sum(_wide("_a") * _wide("_b"))).first()[0]) == 16 * 10**18
