@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.llm.pretokens import HashTable, load_model, pretokens, strings
 from tessera.llm.text import hash_ranges, text_slices
 
-FREQUENT_WORDS = 1 << 16
+# A word is frequent if it makes up one part in so many of the corpus, so there are at most as many of them.
+FREQUENT_WORDS = 1 << 18
 # Frequent words that a task names for the table, and those it notes in each slice of text.
 _TASK_WORDS = 1 << 14
 _SLICE_WORDS = 1 << 12
@@ -90,5 +91,7 @@ def _frequent_words(texts: DataFrame) -> list[str]:
         if top := count.most_common(_TASK_WORDS):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*top)], ["word", "n"])
 
-    counts = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    counts = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") > total // FREQUENT_WORDS).collect()
+    return [r["word"] for r in sorted(frequent, key=lambda r: (-r["n"], r["word"]))]
