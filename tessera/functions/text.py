@@ -40,11 +40,6 @@ def strip_controls(c: Column) -> Column:
     return F.regexp_replace(c, rf"\A{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\z", "")
 
 
-def rtrim_spaces(c: Column) -> Column:
-    """Remove trailing U+0020 spaces only; tabs and carriage returns stay."""
-    return F.rtrim(c)
-
-
 def space_tokens(line: Column) -> Column:
     """Split a line at every single space, like Java's ``String.split(" ")``.
 

@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,10 +170,6 @@ def tune_with_split(
     return tvs.fit(data)
 
 
-def probability_array(predictions: DataFrame) -> Column:
-    return vector_to_array(F.col("probability"))
-
-
 def vector_indexer(max_categories: int = 40) -> VectorIndexer:
     """Treat features with at most ``max_categories`` values as categorical; unseen ones are kept."""
     return VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories, handleInvalid="keep")

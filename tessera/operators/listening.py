@@ -164,13 +164,6 @@ def id_ranges(lines: DataFrame) -> DataFrame:
     return ext.withColumn("fits_int32", fits)
 
 
-def assert_ids_fit_int32(lines: DataFrame) -> None:
-    """Fail before model fitting when any id is outside the 32-bit range."""
-    row = id_ranges(lines).first()
-    if row is not None and not row["fits_int32"]:
-        raise ValueError(f"ids exceed 32 bits: {row.asDict()}")
-
-
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(field, n, mean, stddev_pop, min, max)`` for each column, in one scan."""
     aggs = []

@@ -287,13 +287,3 @@ def cover_forest_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
         F.count("*").alias("test_rows"),
     )
-
-
-def labelled_predictions(predictions: DataFrame) -> dict[str, DataFrame]:
-    """Confusion counts, overall metrics and per-class metrics (classes 1-7) of a (label, prediction) table."""
-    counts = EV.confusion_counts(predictions)
-    return {
-        "confusion": counts,
-        "metrics": EV.classification_metrics(counts),
-        "per_class": EV.per_class_metrics(counts, list(range(1, 8))).drop("correct"),
-    }

@@ -54,3 +54,19 @@ def test_word_counts_restart_per_batch(spark):
     got = spark.read.parquet(out)
     rows = {(r.batch, r.word, r.n) for r in got.collect()}
     assert rows == {(0, "a", 2), (0, "b", 2), (0, "c", 1), (0, "", 1), (1, "a", 1), (1, "A", 1), (1, "", 2)}
+
+
+def test_a_file_dated_long_before_the_last_batch_is_read(spark, tmp_path):
+    folder, out, now = tmp_path / "in", str(tmp_path / "out"), time.time()
+    folder.mkdir()
+
+    def run():
+        lines = file_lines(file_stream(spark, str(folder)))
+        query = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "ckpt")).format("parquet").start(out)
+        query.awaitTermination()
+
+    drop(folder, "new.txt", ["new"], now)
+    run()
+    drop(folder, "late.txt", ["late"], now - 9 * 86400)
+    run()
+    assert {r.value for r in spark.read.parquet(out).collect()} == {"new", "late"}
