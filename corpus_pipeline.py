@@ -34,8 +34,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that stand earlier in the corpus out of the texts."""
-    return drop_duplicate_lines(docs)
+    """Cut lines that stand earlier in the corpus out of the texts, and count the characters that are left."""
+    return drop_duplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

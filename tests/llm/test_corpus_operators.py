@@ -231,6 +231,13 @@ def test_shards_are_contiguous_gapless_and_balanced(spark):
     assert balanced_shards(rows.limit(0), "size", ["id"], 7).count() == 0
 
 
+def test_cut_texts_have_their_length_counted_anew(spark, tiny):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "a b c\nd", 7), (2, "a b c\ne é", 9), (3, None, None)], "doc_id long, text string, n_chars long")
+    got = pipeline.drop_repeated_lines(spark, docs, tiny)
+    assert sorted(map(tuple, got.collect())) == [(1, "a b c\nd", 7), (2, "e é", 3), (3, None, None)]
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, tiny):
     pipeline = pytest.importorskip("corpus_pipeline")
     done = pipeline.run(spark, tiny)
