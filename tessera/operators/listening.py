@@ -1,8 +1,8 @@
 """Listening-log ingestion: strict parsers, alias resolution and catalogue lookups.
 
 Inputs are tables of raw lines ``(file_name, line_no, line)``.  Every parser
-returns the accepted rows; the matching ``*_rejects`` function returns the
-quarantined lines with their position and text, so nothing is silently lost.
+returns the accepted rows; the matching ``typed_*`` function returns every line
+with its text and status, so rejected lines can be set aside and none is lost.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ def _play_fields(lines: DataFrame, parse) -> DataFrame:
     )
 
 
-def _typed_plays(lines: DataFrame) -> DataFrame:
-    typed = _play_fields(distinct_lines(lines), int32_text)
+def typed_play_lines(lines: DataFrame) -> DataFrame:
+    """Every listening line with its typed fields and ``status``, accepted or rejected."""
+    typed = _play_fields(lines, int32_text)
     ok = F.col("_shape") & F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("play_count").isNotNull()
-    return typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    return typed.withColumn("status", F.when(ok, "accepted").otherwise("rejected")).drop("_shape")
 
 
 def parse_play_lines(lines: DataFrame) -> DataFrame:
@@ -54,15 +55,17 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     single-space separated signed decimals, each within the 32-bit range.
     Zero and negative counts are kept; nothing is summed.
     """
-    return _typed_plays(lines).where("_ok").select(*LINE_KEY, "user_id", "artist_id", "play_count")
+    accepted = typed_play_lines(distinct_lines(lines)).where("status = 'accepted'")
+    return accepted.select(*LINE_KEY, "user_id", "artist_id", "play_count")
 
 
 def play_rejects(lines: DataFrame) -> DataFrame:
     """Listening lines that fail :func:`parse_play_lines`, with their text."""
-    return _typed_plays(lines).where(~F.col("_ok")).select(*LINE_KEY, "line")
+    return typed_play_lines(distinct_lines(lines)).where("status = 'rejected'").select(*LINE_KEY, "line")
 
 
-def _typed_artists(lines: DataFrame) -> DataFrame:
+def typed_artist_lines(lines: DataFrame) -> DataFrame:
+    """Every catalogue line with its id, name and ``status``, accepted or rejected."""
     line = F.col("line")
     has_tab = F.instr(line, "\t") > 0
     artist_id = int32_text(F.substring_index(line, "\t", 1))
@@ -72,7 +75,7 @@ def _typed_artists(lines: DataFrame) -> DataFrame:
         "line",
         F.when(has_tab, artist_id).alias("artist_id"),
         name.alias("name"),
-    ).withColumn("_ok", F.col("artist_id").isNotNull())
+    ).withColumn("status", F.when(F.col("artist_id").isNotNull(), "accepted").otherwise("rejected"))
 
 
 def parse_artist_lines(lines: DataFrame) -> DataFrame:
@@ -82,15 +85,11 @@ def parse_artist_lines(lines: DataFrame) -> DataFrame:
     decimal; the name is the rest, later tabs included, with characters up to
     U+0020 stripped from both ends.  An empty name is kept.
     """
-    return _typed_artists(lines).where("_ok").select(*LINE_KEY, "artist_id", "name")
+    return typed_artist_lines(lines).where("status = 'accepted'").select(*LINE_KEY, "artist_id", "name")
 
 
-def artist_rejects(lines: DataFrame) -> DataFrame:
-    """Catalogue lines dropped by :func:`parse_artist_lines`."""
-    return _typed_artists(lines).where(~F.col("_ok")).select(*LINE_KEY, "line")
-
-
-def _typed_aliases(lines: DataFrame) -> DataFrame:
+def typed_alias_lines(lines: DataFrame) -> DataFrame:
+    """Every alias line with both ids and ``status``: accepted, skipped (blank, or an empty first field) or rejected."""
     parts = F.split(F.col("line"), "\t", -1)
     first = F.get(parts, F.lit(0))
     second = F.get(parts, 1)
@@ -107,17 +106,7 @@ def _typed_aliases(lines: DataFrame) -> DataFrame:
 
 def accepted_alias_lines(lines: DataFrame) -> DataFrame:
     """Alias lines whose first two tab-separated fields are strict 32-bit decimals."""
-    return _typed_aliases(lines).where(F.col("status") == "accepted").select(*LINE_KEY, "alias_id", "canonical_id")
-
-
-def alias_rejects(lines: DataFrame) -> DataFrame:
-    """Alias lines that are neither accepted nor skipped (blank, or empty first field)."""
-    return _typed_aliases(lines).where(F.col("status") == "rejected").select(*LINE_KEY, "line")
-
-
-def alias_line_status(lines: DataFrame) -> DataFrame:
-    """Every alias line with its status: accepted, skipped or rejected."""
-    return _typed_aliases(lines).select(*LINE_KEY, "status")
+    return typed_alias_lines(lines).where(F.col("status") == "accepted").select(*LINE_KEY, "alias_id", "canonical_id")
 
 
 def parse_alias_lines(lines: DataFrame) -> DataFrame:
@@ -127,9 +116,12 @@ def parse_alias_lines(lines: DataFrame) -> DataFrame:
     fields are ignored.  The grouping keeps one row per alias, so joins on
     the result can never multiply rows.
     """
-    return accepted_alias_lines(lines).groupBy("alias_id").agg(
-        F.max_by("canonical_id", F.struct("file_name", "line_no")).alias("canonical_id")
-    )
+    return last_mappings(accepted_alias_lines(lines))
+
+
+def last_mappings(accepted: DataFrame) -> DataFrame:
+    """The last of the accepted mappings of each alias, in (file_name, line_no) order."""
+    return accepted.groupBy("alias_id").agg(F.max_by("canonical_id", F.struct("file_name", "line_no")).alias("canonical_id"))
 
 
 def canonicalize_plays(plays: DataFrame, aliases: DataFrame, item_col: str = "artist_id") -> DataFrame:
@@ -289,17 +281,3 @@ def user_artist_sets(plays: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("artist_id")).alias("artists")).select(
         "user_id", "artists", F.size("artists").alias("n_artists")
     )
-
-
-def play_line_status(lines: DataFrame) -> DataFrame:
-    """Each distinct listening line with status 'accepted' or 'rejected'."""
-    return _typed_plays(lines).select(
-        *LINE_KEY, F.when(F.col("_ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status")
-    )
-
-
-def artist_line_status(lines: DataFrame) -> DataFrame:
-    """Each distinct catalogue line with status 'accepted' or 'rejected'."""
-    return _typed_artists(distinct_lines(lines)).select(
-        *LINE_KEY, F.when(F.col("_ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status")
-    )

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import cover as CV
 from tessera.operators import evaluation as EV
-from tessera.session import run_folder
+from tessera.session import run_folder, store_tables
 from tessera.sources.tables import read_table
 
 # Arities declared for the decoded indicator groups.
@@ -99,7 +99,9 @@ def tree_evaluation_job(data: DataFrame, max_depth: int = 20, max_bins: int = 30
 
 def cover_tree_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deep gini tree (depth 20, 300 bins) on 80%, precision/recall per class and accuracy on the 10% cv split."""
-    return tree_evaluation_job(_raw_split(spark, sf_dir, CV.THREE_WAY, offset=1))["report"]
+    job = tree_evaluation_job(_raw_split(spark, sf_dir, CV.THREE_WAY, offset=1))
+    store_tables(spark, "cover-tree-evaluation", priors=job["priors"], chance=job["chance"])
+    return job["report"]
 
 
 def tree_leaf_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -225,7 +227,9 @@ def forest_tuning_job(data: DataFrame) -> dict:
 
 def cover_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forest grid (min info gain x tree count) on decoded categorical features; best tested."""
-    return forest_tuning_job(_decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False))["grid"]
+    job = forest_tuning_job(_decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False))
+    store_tables(spark, "cover-forest-tuning", importances=job["importances"], test_predictions=job["test_predictions"])
+    return job["grid"]
 
 
 def holdout_grid_search(data: DataFrame, estimator, points: list[dict], parallelism: int = 4) -> list[tuple]:

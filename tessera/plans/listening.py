@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import evaluation as EV
 from tessera.operators import listening as LS
 from tessera.operators import sampling as SP
-from tessera.session import keyed_folder, run_folder
+from tessera.session import keyed_folder, run_folder, store_tables
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -32,19 +32,35 @@ def _canonical(spark: SparkSession, sf_dir: str) -> DataFrame:
     return LS.canonicalize_plays(plays, _aliases(spark, sf_dir))
 
 
+def _store_by_status(typed: DataFrame, folder: str) -> DataFrame:
+    """Write parsed lines once, a sub-folder for each status, and read them back; only lines not accepted keep their text."""
+    kept = typed.withColumn("line", F.when(F.col("status") != "accepted", F.col("line")))
+    kept.write.mode("overwrite").partitionBy("status").parquet(folder)
+    return typed.sparkSession.read.schema(kept.schema).parquet(folder)
+
+
 def parse_play_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Valid listening lines as (file_name, line_no, user_id, artist_id, play_count)."""
-    return LS.parse_play_lines(_lines(spark, sf_dir, "play_lines"))
+    """Valid listening lines as (file_name, line_no, user_id, artist_id, play_count); the others are set aside with their text."""
+    typed = LS.typed_play_lines(LS.distinct_lines(_lines(spark, sf_dir, "play_lines")))
+    stored = _store_by_status(typed, run_folder(spark, "parsed-play-lines"))
+    return stored.where("status = 'accepted'").select(*LS.LINE_KEY, "user_id", "artist_id", "play_count")
 
 
 def parse_artist_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Catalogue lines with a tab and a valid id, as (file_name, line_no, artist_id, name)."""
-    return LS.parse_artist_lines(_lines(spark, sf_dir, "artist_lines"))
+    """Catalogue lines with a tab and a valid id, as (file_name, line_no, artist_id, name); the others are set aside with their text."""
+    stored = _store_by_status(LS.typed_artist_lines(_lines(spark, sf_dir, "artist_lines")), run_folder(spark, "parsed-artist-lines"))
+    return stored.where("status = 'accepted'").select(*LS.LINE_KEY, "artist_id", "name")
 
 
 def parse_alias_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One canonical id per alias, the last listed mapping winning."""
-    return _aliases(spark, sf_dir)
+    """One canonical id per alias, the last listed mapping winning; lines that are no mapping are set aside with their text."""
+    stored = _store_by_status(LS.typed_alias_lines(_lines(spark, sf_dir, "alias_lines")), run_folder(spark, "parsed-alias-lines"))
+    return LS.last_mappings(stored.where("status = 'accepted'"))
+
+
+def artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid catalogue lines."""
+    return LS.parse_artist_lines(_lines(spark, sf_dir, "artist_lines"))
 
 
 def canonicalize_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,24 +86,25 @@ def listening_data_inspection(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = inspect_listening(
         _lines(spark, sf_dir, "play_lines"), _lines(spark, sf_dir, "artist_lines"), _lines(spark, sf_dir, "alias_lines")
     )
+    store_tables(spark, "listening-inspection", alias_names=job["alias_names"])
     return job["profile"]
 
 
 def alias_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every alias with its own and its canonical artist's catalogue names."""
-    return LS.alias_audit(_aliases(spark, sf_dir), parse_artist_lines(spark, sf_dir))
+    return LS.alias_audit(_aliases(spark, sf_dir), artists(spark, sf_dir))
 
 
 def unresolved_alias_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Aliases pointing at another alias, and the play rows they leave unresolved."""
-    return LS.unresolved_alias_chains(_aliases(spark, sf_dir), parse_play_lines(spark, sf_dir))
+    return LS.unresolved_alias_chains(_aliases(spark, sf_dir), LS.parse_play_lines(_lines(spark, sf_dir, "play_lines")))
 
 
 def user_history(spark: SparkSession, sf_dir: str, user: DataFrame | None = None) -> DataFrame:
     """Distinct canonical artists of one user with names; defaults to the user with most rows."""
     plays = _canonical(spark, sf_dir)
     who = user if user is not None else LS.busiest_user(plays)
-    return LS.user_history(plays, parse_artist_lines(spark, sf_dir), who)
+    return LS.user_history(plays, artists(spark, sf_dir), who)
 
 
 def artist_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,44 +185,29 @@ def popularity_mean_auc(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED
 def ingest_listening(
     play_lines: DataFrame, artist_lines: DataFrame, alias_lines: DataFrame, out: str
 ) -> DataFrame:
-    """Write typed, alias-resolved tables and quarantined lines below ``out``; return acceptance counts.
-
-    Outputs (Parquet, each overwritten as a whole so a re-run or a restart
-    after a failure leaves exactly one copy): ``plays`` (canonical ids),
-    ``artists``, ``aliases``, and ``rejected/<source>`` with file_name,
-    line_no and the text of every refused line.
+    """Write typed, alias-resolved lines below ``out``; return acceptance counts.
+
+    ``play_lines`` (with canonical artist ids), ``artist_lines`` and
+    ``alias_lines`` are Parquet tables with a sub-folder for each ``status``:
+    accepted, rejected or skipped.  Lines not accepted keep their text.
+    ``aliases`` has the one mapping of each alias that holds.  Every source is
+    parsed once, and every table is overwritten as a whole, so a re-run or a
+    restart after a failure leaves exactly one copy.
     """
-    plays = LS.parse_play_lines(play_lines)
-    aliases = LS.parse_alias_lines(alias_lines)
-    artists = LS.parse_artist_lines(artist_lines)
-    aliases.write.mode("overwrite").parquet(f"{out}/aliases")
-    stored_aliases = play_lines.sparkSession.read.parquet(f"{out}/aliases")
-    LS.canonicalize_plays(plays, stored_aliases).write.mode("overwrite").parquet(f"{out}/plays")
-    artists.write.mode("overwrite").parquet(f"{out}/artists")
-    LS.play_rejects(play_lines).write.mode("overwrite").parquet(f"{out}/rejected/play_lines")
-    LS.artist_rejects(artist_lines).write.mode("overwrite").parquet(f"{out}/rejected/artist_lines")
-    LS.alias_rejects(alias_lines).write.mode("overwrite").parquet(f"{out}/rejected/alias_lines")
-
-    def tally(source: str, status: DataFrame) -> DataFrame:
-        return status.agg(
-            F.lit(source).alias("source"),
-            F.count("*").alias("lines"),
-            F.count_if(F.col("status") == "accepted").alias("accepted"),
-            F.count_if(F.col("status") == "skipped").alias("skipped"),
-        )
-
-    counts = (
-        tally("play_lines", LS.play_line_status(play_lines))
-        .unionByName(tally("artist_lines", LS.artist_line_status(artist_lines)))
-        .unionByName(tally("alias_lines", LS.alias_line_status(LS.distinct_lines(alias_lines))))
-    )
-    return counts.select(
-        "source",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.col("accepted").cast("bigint").alias("accepted"),
-        F.col("skipped").cast("bigint").alias("skipped"),
-        (F.col("lines") - F.col("accepted") - F.col("skipped")).cast("bigint").alias("rejected"),
-    )
+    spark = play_lines.sparkSession
+    stored = {
+        "alias_lines": _store_by_status(LS.typed_alias_lines(LS.distinct_lines(alias_lines)), f"{out}/alias_lines"),
+        "artist_lines": _store_by_status(LS.typed_artist_lines(LS.distinct_lines(artist_lines)), f"{out}/artist_lines"),
+    }
+    LS.last_mappings(stored["alias_lines"].where("status = 'accepted'")).write.mode("overwrite").parquet(f"{out}/aliases")
+    plays = LS.canonicalize_plays(LS.typed_play_lines(LS.distinct_lines(play_lines)), spark.read.parquet(f"{out}/aliases"))
+    stored["play_lines"] = _store_by_status(plays, f"{out}/play_lines")
+
+    def tally(source: str) -> DataFrame:
+        n = {s: F.count_if(F.col("status") == s).alias(s) for s in ("accepted", "skipped", "rejected")}
+        return stored[source].agg(F.count("*").alias("lines"), *n.values()).select(F.lit(source).alias("source"), "lines", *n)
+
+    return tally("play_lines").unionByName(tally("artist_lines")).unionByName(tally("alias_lines"))
 
 
 def ingest_listening_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -121,6 +121,10 @@ SELECT user_id, list_sort(list(DISTINCT artist_id)) AS artists, CAST(COUNT(DISTI
 FROM canonical GROUP BY user_id
 """
 
+LISTENING_TOTALS_SQL = f"""{_BASE}
+SELECT user_id, artist_id, CAST(SUM(play_count) AS BIGINT) AS plays, COUNT(*) AS lines FROM canonical GROUP BY user_id, artist_id
+"""
+
 SPLIT_PLAYS_SQL = f"{_BASE} SELECT file_name, line_no, user_id, artist_id, play_count, split FROM split"
 
 POPULARITY_SCORES_SQL = f"""{_BASE},

@@ -18,7 +18,7 @@ from tessera.operators import listening as LS
 from tessera.operators import recommend as RC
 from tessera.operators import sampling as SP
 from tessera.plans import listening as PL
-from tessera.session import run_folder
+from tessera.session import run_folder, store_tables
 from tessera.sources.tables import read_table
 
 SEED = 42
@@ -71,16 +71,27 @@ def recommender_model_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = model_build_job(
         read_table(spark, sf_dir, "play_lines"), read_table(spark, sf_dir, "alias_lines"), read_table(spark, sf_dir, "artist_lines")
     )
+    store_tables(spark, "recommender-build", id_ranges=job["id_ranges"], user_factors=job["user_factors"], history=job["history"])
     return job["top"]
 
 
 def batch_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every user's top five artists from the larger model (rank 50) fitted on all plays."""
+    """Every user's top five artists from the larger model (rank 50) fitted on all plays.
+
+    The named list of the user with most plays is stored beside the run.
+    """
     plays = PL._canonical(spark, sf_dir)
     model = RC.fit(plays, _estimator(BATCH_SETTINGS))
+    store_tables(spark, "batch-recommendations", named_top=recommendations_for_users(PL.artists(spark, sf_dir), LS.busiest_user(plays), model))
     return RC.top_item_lists(model, 5)
 
 
+def related_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five artists most like each artist, by the cosine of their factors in the larger model."""
+    model = RC.fit(PL._canonical(spark, sf_dir), _estimator(BATCH_SETTINGS))
+    return RC.related_items(model, 5)
+
+
 def als_model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the fitted model, load it in a new session and compare the busiest user's top five."""
     plays = PL._canonical(spark, sf_dir)
@@ -90,10 +101,9 @@ def als_model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     RC.save(model, folder)
     loaded = RC.load(spark.newSession(), folder)
     before = RC.top_items(model, who, 5).select("rank", "artist_id", F.col("score").alias("score_before"))
-    after = RC.top_items(loaded, who, 5).select("rank", F.col("artist_id").alias("_after_id"), F.col("score").alias("score_after"))
-    return before.join(after, "rank").where(F.col("artist_id") == F.col("_after_id")).select(
-        "rank", "artist_id", "score_before", "score_after"
-    )
+    after = RC.top_items(loaded, who, 5).select("rank", "artist_id", F.col("score").alias("score_after"))
+    # A list that changed on the way shows as a missing score.
+    return before.join(after, ["rank", "artist_id"], "left").select("rank", "artist_id", "score_before", "score_after")
 
 
 def _evaluation_inputs(spark: SparkSession, sf_dir: str, seed: int = SEED):
@@ -197,4 +207,4 @@ def busiest_users_recommendations(spark: SparkSession, sf_dir: str, users: int =
         .orderBy(F.desc("_rows"), "user_id").limit(users).select("user_id")
     )
     model = RC.fit(plays, _estimator(BUILD_SETTINGS))
-    return recommendations_for_users(PL.parse_artist_lines(spark, sf_dir), who, model)
+    return recommendations_for_users(PL.artists(spark, sf_dir), who, model)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.listening import parse_alias_lines
+from tessera.session import run_folder
 from tessera.sources.tables import read_table
+from tessera.streaming.listening import listening_totals, start_listening_totals
 from tessera.streaming.wordcount import batch_word_counts, tokens
 
 
@@ -17,3 +20,17 @@ def stream_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_counts_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-file word counts of the whole table, which the per-batch stream counts must equal."""
     return batch_word_counts(read_table(spark, sf_dir, "stream_lines"), "line", "drop_file")
+
+
+def stream_listening_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Total plays per user and artist after ``play_lines`` has arrived as a stream of its files."""
+    session = spark.newSession()
+    # The state holds every line seen, so it belongs on the executors' disks rather than in their memory.
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    schema = read_table(spark, sf_dir, "play_lines").schema
+    # A pattern, so that the table may be a single file as well as a folder of them.
+    lines = session.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(f"{sf_dir.rstrip('/')}/play_lines.parque[t]")
+    aliases = parse_alias_lines(read_table(session, sf_dir, "alias_lines"))
+    out = run_folder(spark, "listening-totals")
+    start_listening_totals(lines, aliases, out, f"{out}/progress").awaitTermination()
+    return listening_totals(spark, out)

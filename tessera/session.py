@@ -6,7 +6,7 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +31,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_tables(spark: SparkSession, job: str, **tables: DataFrame) -> str:
+    """Write the tables that a job makes besides its result below a fresh folder, and return that."""
+    folder = run_folder(spark, job)
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return folder
+
+
 def keyed_folder(spark: SparkSession, name: str, key: str) -> str:
     """A folder below the shared root fixed by ``key``: re-running a job on the same input reuses it."""
     # A session's checkpoints go to a new folder below the configured one; keyed folders lie beside it.

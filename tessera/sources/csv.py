@@ -54,8 +54,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """Many CSV files (a glob or folder) read as strings with positional names; header lines stay as data.
+    """All CSV files below ``path`` read as strings with positional names; header lines stay as data.
 
     Useful for a first look at a delivery before its schema is settled.
     """
-    return spark.read.option("header", "false").csv(path)
+    return spark.read.option("header", "false").option("recursiveFileLookup", "true").csv(path)

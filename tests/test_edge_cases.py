@@ -48,7 +48,7 @@ def test_artist_line_rules(spark):
 def test_alias_last_wins_and_one_hop(spark):
     aliases = LS.parse_alias_lines(lines_frame(spark, ["1\t9", "\t4", "1\t2", "2\t3", "", "x\t1", "8"]))
     assert {(r.alias_id, r.canonical_id) for r in aliases.collect()} == {(1, 2), (2, 3)}
-    status = {r.line_no: r.status for r in LS.alias_line_status(lines_frame(spark, ["1\t9", "\t4", "", "x\t1", "8", "5\t6\t7"])).collect()}
+    status = {r.line_no: r.status for r in LS.typed_alias_lines(lines_frame(spark, ["1\t9", "\t4", "", "x\t1", "8", "5\t6\t7"])).collect()}
     assert status == {1: "accepted", 2: "skipped", 3: "skipped", 4: "rejected", 5: "rejected", 6: "accepted"}
     plays = spark.createDataFrame([("f", 1, 10, 1, 5), ("f", 2, 10, 2, 5), ("f", 3, 10, 7, 5)],
                                   "file_name string, line_no bigint, user_id int, artist_id int, play_count int")

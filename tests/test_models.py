@@ -45,6 +45,23 @@ def test_top_items_equal_brute_force(spark, plays, model):
     assert len({r.artist_id for r in top}) == 5
 
 
+@pytest.mark.parametrize("block_rows", [64, 100_000])
+def test_related_items_equal_brute_force(model, block_rows):
+    rows = model.itemFactors.orderBy("id").limit(300)
+    few = type("Model", (), {"itemFactors": rows})
+    ids, factors = zip(*((r.id, r.features) for r in rows.collect()))
+    unit = np.array(factors) / np.linalg.norm(factors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -np.inf)
+    got = {}
+    for r in RC.related_items(few, 5, block_rows=block_rows).orderBy("artist_id", "rank").collect():
+        got.setdefault(r.artist_id, []).append(r)
+    assert set(got) == set(ids)
+    for i, item in enumerate(ids):
+        assert [r["rank"] for r in got[item]] == [1, 2, 3, 4, 5] and len({r.related_id for r in got[item]} - {item}) == 5
+        assert np.allclose([r.similarity for r in got[item]], np.sort(cosine[i])[::-1][:5], atol=1e-6)
+
+
 def test_unknown_user_gets_no_rows(spark, model):
     nobody = spark.createDataFrame([(-42,)], "user_id int")
     assert RC.top_items(model, nobody, 5).count() == 0

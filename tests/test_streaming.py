@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from tessera.streaming.listening import listening_totals, start_listening_totals
 from tessera.streaming.source import file_lines, file_stream
 from tessera.streaming.wordcount import start_line_capture, start_word_counts
 
@@ -70,3 +71,19 @@ def test_a_file_dated_long_before_the_last_batch_is_read(spark, tmp_path):
     drop(folder, "late.txt", ["late"], now - 9 * 86400)
     run()
     assert {r.value for r in spark.read.parquet(out).collect()} == {"new", "late"}
+
+
+def test_listening_totals_count_lines_sent_again_once(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "totals")
+    schema = "file_name string, line_no long, line string"
+    aliases = spark.createDataFrame([(3, 30)], "alias_id int, canonical_id int")
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        lines = spark.readStream.schema(schema).parquet(folder)
+        start_listening_totals(lines, aliases, out, f"{out}/progress").awaitTermination()
+        return sorted(map(tuple, listening_totals(spark, out).collect()))
+
+    assert arrive(("f", 1, "7 3 2"), ("f", 2, "7 30 4"), ("f", 1, "7 3 2"), ("f", 3, "bad")) == [(7, 30, 6, 2)]
+    assert arrive(("f", 2, "7 30 4"), ("g", 2, "7 5 0"), ("f", 3, "bad")) == [(7, 5, 0, 1), (7, 30, 6, 2)]
+    assert [r.line for r in spark.read.parquet(f"{out}/rejected").collect()] == ["bad"]
