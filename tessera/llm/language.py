@@ -71,6 +71,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
 
     Every language gives an equal number of rows, or all it has.  Tasks send the
     presence bits of these rows, 2 kB each, and the regression is solved here.
+    Rows are picked by a hash of their id, so those without one are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
             bits = [r.tobytes() for b in presence(rows.column("text")) for r in np.packbits(b, axis=1)]
             yield pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("pick"), pa.array(bits, pa.binary())], ["lang", "pick", "bits"])
 
-    docs = docs.select("text", "lang", F.xxhash64("doc_id").alias("pick")).where("text IS NOT NULL AND lang IS NOT NULL")
+    docs = docs.dropna(subset=["doc_id", "text", "lang"]).select("text", "lang", F.xxhash64("doc_id").alias("pick"))
     sizes = docs.groupBy("lang").count()
     languages = sizes.count()
     if not languages:

@@ -96,7 +96,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINI
             yield sample_batch(rows, at, value, 1 << BUCKET_BITS)
 
     rows = labelled_texts(docs, labels, "quality", max_rows)
-    samples = stored_samples(rows.coalesce(8).mapInArrow(run, SAMPLE_SCHEMA))
+    # Few rows are left of all the texts that the tasks read; a small shuffle gathers them.
+    samples = stored_samples(rows.mapInArrow(run, SAMPLE_SCHEMA).repartition(8))
     fits, calibrates = samples.where("fold > 0"), samples.where("fold = 0")
     if fits.select("label").distinct().count() < 2:
         return None

@@ -231,6 +231,15 @@ def test_shards_are_contiguous_gapless_and_balanced(spark):
     assert balanced_shards(rows.limit(0), "size", ["id"], 7).count() == 0
 
 
+def test_shards_of_rows_with_odd_sizes_and_names(spark):
+    rows = spark.createDataFrame([(1, None, 9, "a"), (2, 5, 9, "b"), (None, 5, 9, "c"), (4, -3, 9, None), (5, 0, 9, "d")], "id int, before long, shard int, part string")
+    got = balanced_shards(rows, "before", ["id"], 2)
+    assert got.columns == ["id", "before", "part", "shard", "slot"]
+    assert {r.part: (r.shard, r.slot) for r in got.collect()} == {"c": (0, 0), "a": (1, 0), "b": (1, 1), None: (1, 2), "d": (1, 3)}
+    empty = balanced_shards(rows.where("before = 0"), "before", ["id"], 2).collect()
+    assert [(r.shard, r.slot) for r in empty] == [(0, 0)]
+
+
 def test_cut_texts_have_their_length_counted_anew(spark, tiny):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.createDataFrame([(1, "a b c\nd", 7), (2, "a b c\ne é", 9), (3, None, None)], "doc_id long, text string, n_chars long")
