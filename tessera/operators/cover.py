@@ -47,6 +47,12 @@ def split_plots(samples: DataFrame, cuts=THREE_WAY, seed: int = 42) -> DataFrame
     return hash_split(samples, ["plot_id"], cuts, seed=seed)
 
 
+def bounded_plots(plots: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` plots, picked by a hash of their id, or all of them if there are no more than that."""
+    share = max_rows / max(plots.count(), 1)
+    return plots.where(F.pmod(F.xxhash64("plot_id"), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def first_set(cols: list[str]) -> Column:
     """0-based position of the first indicator equal to 1, or -1 when none is."""
     return (F.array_position(F.array(*[F.col(c) for c in cols]), 1) - 1).cast("int")

@@ -24,6 +24,8 @@ from tessera.sources.tables import read_table
 # Arities declared for the decoded indicator groups.
 DECLARED_ARITIES = {"wilderness": 4, "soil": 40}
 SEED = 42
+# Plots that a deep tree is fitted on at most.  It can have a leaf for each, and Spark's driver holds it whole.
+MAX_FIT_ROWS = 1_000_000
 
 
 def _samples(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ def class_priors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return EV.class_priors(rows, CV.LABEL, by=["split"]).select("split", CV.LABEL, "n", "share").orderBy("split", CV.LABEL)
 
 
-def cover_chance_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
+def chance_baseline(samples: DataFrame) -> DataFrame:
     """Accuracy of guessing by training shares against the held-out 10% (90/10 split)."""
-    rows = CV.split_plots(_samples(spark, sf_dir).where(F.col(CV.LABEL).isNotNull()), CV.TWO_WAY)
+    rows = CV.split_plots(CV.distinct_plots(samples).where(F.col(CV.LABEL).isNotNull()), CV.TWO_WAY)
     return EV.chance_accuracy(rows.where("split = 'train'"), rows.where("split = 'test'"), CV.LABEL)
 
 
@@ -232,13 +234,16 @@ def cover_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job["grid"]
 
 
-def holdout_grid_search(data: DataFrame, estimator, points: list[dict], parallelism: int = 4) -> list[tuple]:
+def holdout_grid_search(
+    data: DataFrame, estimator, points: list[dict], parallelism: int = 4, max_fit_rows: int = MAX_FIT_ROWS
+) -> list[tuple]:
     """Fit each point on 'train', score on 'cv' and 'train'; refit the first best on train+cv and score 'test'.
 
     Points are fitted concurrently (``parallelism`` Spark jobs at a time) over
-    the cached train and cv rows, as ``TrainValidationSplit`` does.
+    the cached train and cv rows, as ``TrainValidationSplit`` does.  A fit uses
+    at most about ``max_fit_rows`` plots; 'cv' and 'test' are scored in full.
     """
-    train = data.where("split = 'train'").cache()
+    train = CV.bounded_plots(data.where("split = 'train'"), max_fit_rows).cache()
     cv = data.where("split = 'cv'").cache()
 
     def evaluate(p: dict) -> tuple:
@@ -252,7 +257,7 @@ def holdout_grid_search(data: DataFrame, estimator, points: list[dict], parallel
     finally:
         train.unpersist()
         cv.unpersist()
-    both = data.where(F.col("split").isin("train", "cv"))
+    both = CV.bounded_plots(data.where(F.col("split").isin("train", "cv")), max_fit_rows)
     refit = estimator.copy({getattr(estimator, k): v for k, v in points[best].items()}).fit(both)
     test_acc = CV.accuracy(refit.transform(data.where("split = 'test'")))
     return [(p, cv_acc, tr_acc, i == best, test_acc) for i, (p, cv_acc, tr_acc) in enumerate(scored)]
@@ -284,7 +289,8 @@ def cover_categorical_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame
 def cover_forest_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A 20-tree entropy forest (depth 30, 300 bins) on train+cv with declared categories, scored on test."""
     data = _decoded_split(spark, sf_dir, CV.THREE_WAY, offset=1)
-    model = CV.forest(20, "entropy", 30, 300, seed=SEED).fit(data.where(F.col("split").isin("train", "cv")))
+    known = CV.bounded_plots(data.where(F.col("split").isin("train", "cv")), MAX_FIT_ROWS)
+    model = CV.forest(20, "entropy", 30, 300, seed=SEED).fit(known)
     test = model.transform(data.where("split = 'test'"))
     return test.agg(
         F.lit(20).alias("num_trees"),

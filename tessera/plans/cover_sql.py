@@ -47,8 +47,3 @@ s AS (SELECT CASE WHEN {_BUCKET} < 80 THEN 'train' WHEN {_BUCKET} < 90 THEN 'cv'
       FROM plots WHERE cover_type IS NOT NULL),
 c AS (SELECT split, cover_type, COUNT(*) AS n FROM s GROUP BY split, cover_type)
 SELECT split, cover_type, CAST(n AS BIGINT) AS n, n / SUM(n) OVER (PARTITION BY split) AS share FROM c"""
-
-COVER_CHANCE_BASELINE_SQL = f"""WITH {_PLOTS},
-s AS (SELECT {_BUCKET} < 90 AS is_train, cover_type FROM plots WHERE cover_type IS NOT NULL),
-c AS (SELECT cover_type, COUNT(*) FILTER (WHERE is_train) AS a, COUNT(*) FILTER (WHERE NOT is_train) AS b FROM s GROUP BY cover_type)
-SELECT COALESCE(SUM(a * b) / (SUM(a) * SUM(b)), 0.0) AS accuracy, CAST(SUM(a) AS BIGINT) AS train_rows, CAST(SUM(b) AS BIGINT) AS test_rows FROM c"""

@@ -36,10 +36,14 @@ def read_pair_csv(spark: SparkSession, path: str, schema: T.StructType = PAIR_SC
     )
 
 
-def read_cover_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless survey CSV named by position, empty fields as NULL, the label as double."""
+def read_cover_csv(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
+    """Headerless survey CSV named by position, empty fields as NULL, the label as double.
+
+    Files whose lines start with a plot's id need a name for it in ``id_column``.
+    """
+    ids = [T.StructField(id_column, T.LongType())] if id_column else []
     raw = (
-        spark.read.schema(COVER_SCHEMA)
+        spark.read.schema(T.StructType(ids + COVER_SCHEMA.fields))
         .option("header", "false")
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", "true")

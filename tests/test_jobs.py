@@ -77,7 +77,7 @@ def test_default_tree_reports_its_own_rows(spark, tiny):
     assert row.accuracy > 0.5 and row.top_feature == "elevation"
 
 
-@pytest.mark.parametrize("job, points", [(cover.cover_categorical_tree_tuning, 16), (cover.cover_forest_tuning, 4)])
+@pytest.mark.parametrize("job, points", [(cover.cover_tree_tuning, 16), (cover.cover_categorical_tree_tuning, 16), (cover.cover_forest_tuning, 4)])
 def test_tuning_marks_one_best_point(spark, tiny, job, points):
     rows = job(spark, tiny).collect()
     best = [r for r in rows if r.best]
@@ -87,6 +87,25 @@ def test_tuning_marks_one_best_point(spark, tiny, job, points):
         assert stored(spark, "cover-forest-tuning", "test_predictions").columns == ["plot_id", "prediction"]
 
 
+def test_categorical_grid_marks_the_best_point_on_held_back_plots(spark, sf001):
+    rows = cover.cover_categorical_grid_search(spark, sf001).collect()
+    best = [r for r in rows if r.best]
+    assert len(rows) == 12 and len(best) == 1
+    assert best[0].cv_accuracy == max(r.cv_accuracy for r in rows) and best[0].test_accuracy >= 0.5
+
+
+def test_deep_forest_accuracy(spark, sf001):
+    row = cover.cover_forest_fixed(spark, sf001).first()
+    assert row.num_trees == 20 and row.test_rows >= 200 and row.test_accuracy >= 0.55
+
+
+def test_fits_are_bounded_only_beyond_the_limit(spark):
+    plots = spark.range(20_000).withColumnRenamed("id", "plot_id")
+    assert CV.bounded_plots(plots, 20_000).count() == 20_000 == CV.bounded_plots(plots, 10**9).count()
+    assert 4_500 < CV.bounded_plots(plots, 5_000).count() < 5_500
+    assert CV.bounded_plots(plots.limit(0), 10).count() == 0
+
+
 def test_tree_evaluation_stores_priors_and_chance(spark, tiny):
     assert cover.cover_tree_evaluation(spark, tiny).count() == 7
     shares = stored(spark, "cover-tree-evaluation", "priors").groupBy("split").agg(F.sum("share").alias("all"))

@@ -112,7 +112,7 @@ def test_leaf_report_accounts_for_every_row(spark, sf001):
 
 def test_deep_tree_beats_chance(spark, sf001):
     rows = cover.cover_tree_evaluation(spark, sf001).collect()
-    chance = cover.cover_chance_baseline(spark, sf001).first().accuracy
+    chance = cover.chance_baseline(spark.read.parquet(os.path.join(sf001, "cover_samples.parquet"))).first().accuracy
     assert len(rows) == 7
     assert rows[0].accuracy >= 0.5 and rows[0].accuracy >= 2 * chance
 

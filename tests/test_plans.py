@@ -3,13 +3,19 @@
 import pytest
 
 from tessera.plans import cover, linkage, listening, streams
+from tessera.sources.tables import read_table
+
+
+def chance_baseline(spark, folder):
+    return cover.chance_baseline(read_table(spark, folder, "cover_samples"))
+
 
 QUERIES = [
     linkage.match_scores, linkage.threshold_sweep, linkage.pair_missing_profile, linkage.pair_summary_pivot,
     listening.parse_play_lines, listening.canonicalize_plays, listening.alias_audit, listening.unresolved_alias_chains,
     listening.user_history, listening.artist_popularity, listening.top_artists, listening.user_artist_sets,
     listening.popularity_scores, listening.popularity_user_auc, listening.popularity_mean_auc,
-    cover.decode_one_hot, cover.class_priors, cover.cover_chance_baseline, streams.stream_tokens,
+    cover.decode_one_hot, cover.class_priors, chance_baseline, streams.stream_tokens,
 ]
 
 

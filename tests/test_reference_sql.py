@@ -32,7 +32,6 @@ CASES = [
     (cover.assemble_features, cover_sql.ASSEMBLE_FEATURES_SQL),
     (cover.index_categories, cover_sql.INDEX_CATEGORIES_SQL),
     (cover.class_priors, cover_sql.CLASS_PRIORS_SQL),
-    (cover.cover_chance_baseline, cover_sql.COVER_CHANCE_BASELINE_SQL),
     (streams.stream_tokens, streams_sql.STREAM_TOKENS_SQL),
     (streams.stream_listening_totals, listening_sql.LISTENING_TOTALS_SQL),
     (streams.word_counts_by_file, streams_sql.WORD_COUNTS_BY_FILE_SQL),

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from tessera.streaming.listening import listening_totals, start_listening_totals
-from tessera.streaming.source import file_lines, file_stream
+from tessera.streaming.source import file_lines, file_stream, line_stream
 from tessera.streaming.wordcount import start_line_capture, start_word_counts
 
 
@@ -48,13 +48,13 @@ def test_word_counts_restart_per_batch(spark):
     inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
     os.makedirs(inbox)
     now = time.time() - 1000
-    drop(inbox, "x.txt", ["a b a", "b  c "], now)
+    drop(inbox, "x.txt", ["a b a", "b  c\r "], now)
     drop(inbox, "y.txt", ["a", "", "   ", " A"], now + 1)
-    lines = file_lines(file_stream(spark, inbox))
+    lines = line_stream(spark, inbox)
     start_word_counts(lines, out, ckpt).awaitTermination()
     got = spark.read.parquet(out)
     rows = {(r.batch, r.word, r.n) for r in got.collect()}
-    assert rows == {(0, "a", 2), (0, "b", 2), (0, "c", 1), (0, "", 1), (1, "a", 1), (1, "A", 1), (1, "", 2)}
+    assert rows == {(0, "a", 2), (0, "b", 2), (0, "c\r", 1), (0, "", 1), (1, "a", 1), (1, "A", 1), (1, "", 2)}
 
 
 def test_a_file_dated_long_before_the_last_batch_is_read(spark, tmp_path):
