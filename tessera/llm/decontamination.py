@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from tessera.llm.text import IS_GAP, TextBytes, Words, bucket, text_slices, windows
 
+# Words that a document and an item must share in a row. With words changed or left out, an item of more than ten words
+# still has such a run in every copy that scores MIN_SCORE.
 SEED_WORDS = 3
-# Of so many neighbouring n-grams of an item, the rarest in the corpus is a seed.
-SEED_SPACING = 3
 # A copy's alignment score as a share of the item's own; each changed word costs one and a half.
 MIN_SCORE = 0.6
 # Test items that a pass over the documents carries, by the bytes of their text.
@@ -29,7 +29,7 @@ _CELLS = 1 << 22
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``first_word`` and ``last_word`` for every document that holds a test item.
 
-    An item's rarest word n-grams in ``docs`` are its seeds.  Where a document
+    All runs of ``SEED_WORDS`` words of an item are its seeds.  Where a document
     has a seed, the passage around it is aligned with the item
     (Smith-Waterman over lower-cased words); the best passage per document and
     item is returned if it scores ``min_score`` or more, 1 for a full copy.
@@ -78,9 +78,7 @@ def _matches(docs: DataFrame, block: pa.Table, item_id: T.StructField, min_score
     h, at = windows(item_words, items, SEED_WORDS)
     order = np.argsort(h, kind="stable")
     item = items.text_of[at] if len(at) else at
-    grams = Seeds(h[order], item[order], (at - first[item])[order])
-    texts = docs.select("doc_id", "text")
-    seeds = _rarest(grams, _corpus_counts(texts, grams))
+    seeds = Seeds(h[order], item[order], (at - first[item])[order])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -111,31 +109,7 @@ def _matches(docs: DataFrame, block: pa.Table, item_id: T.StructField, min_score
             )
 
     positions = [T.StructField("score", T.DoubleType()), T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType())]
-    return texts.mapInArrow(run, T.StructType([docs.schema["doc_id"], item_id, *positions]))
-
-
-def _corpus_counts(texts: DataFrame, grams: Seeds) -> np.ndarray:
-    """How often each of the items' n-grams stands in the documents; every task sends one row per n-gram it met."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(len(grams.hashes), np.int64)
-        for rows in text_slices(batches):
-            count += np.bincount(grams.hits(_words(rows.column("text")))[1], minlength=len(count))
-        met = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(count[met])], ["gram", "n"])
-
-    found = texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    count = np.zeros(len(grams.hashes), np.int64)
-    count[found.column("gram").to_numpy()] = found.column("n").to_numpy()
-    return count
-
-
-def _rarest(grams: Seeds, count: np.ndarray) -> Seeds:
-    """The rarest of each ``SEED_SPACING`` neighbouring n-grams of every item."""
-    order = np.lexsort((grams.at, count, grams.at // SEED_SPACING, grams.item))
-    group = np.stack([grams.item, grams.at // SEED_SPACING])[:, order]
-    pick = np.sort(order[np.unique(group, axis=1, return_index=True)[1]]) if len(order) else order
-    return Seeds(grams.hashes[pick], grams.item[pick], grams.at[pick])
+    return docs.select("doc_id", "text").mapInArrow(run, T.StructType([docs.schema["doc_id"], item_id, *positions]))
 
 
 def align(query: np.ndarray, start: np.ndarray, length: np.ndarray, text: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

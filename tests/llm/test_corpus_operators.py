@@ -216,6 +216,15 @@ def test_leaked_items_are_found_whole_and_edited(spark):
     assert contaminated_documents(frame(spark, texts), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_leaked_items_are_found_with_every_nth_word_changed(spark, every):
+    items = [[f"item{i}word{k}" for k in range(15 + i)] for i in range(40)]
+    texts = [" ".join(["before"] * 30 + [f"new{k}" if k % every == every - 1 else w for k, w in enumerate(words)] + ["after"] * 30) for words in items]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    got = contaminated_documents(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(40)]
+
+
 def test_license_notices_are_found_inside_texts(spark):
     texts = ["Some prose of the day. Licensed under the\nApache License, version 2.0! More prose.", "Licensed under CC BY-NC 4.0.", "the licence of the day", *ODD_TEXTS]
     got = sorted((r.doc_id, r.license, r.dice, r.first_word, r.last_word) for r in license_notices(frame(spark, texts)).collect())
