@@ -1,4 +1,4 @@
-"""Line dedup: lines that stand earlier in the corpus already, whole or with one word changed."""
+"""Line dedup: lines that stand earlier in the corpus already, whole or with a few words changed."""
 
 from __future__ import annotations
 
@@ -9,15 +9,24 @@ from tessera.session import run_folder
 
 # Lines of fewer words count as copies only when equal; from here on one changed word leaves four fifths of a line.
 MIN_WORDS = 5
+# A longer line may differ from its copy in one word for each so many of the shorter line's words.
+WORDS_PER_CHANGE = 10
+
+# Word n-grams that long lines are compared by, and how many of the most common ones are put last.
+_GRAM_WORDS = 3
+_COMMON_GRAMS = 10_000
+_SAMPLE = 0.01
 
 
 def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``line_no``, ``kept_doc_id``, ``kept_line_no`` and ``changed_words`` for every line to drop.
 
     A line is dropped when an equal line, or (from ``min_words`` words on) one
-    that differs by a single added, missing or changed word, stands earlier:
-    under a smaller ``doc_id``, or higher in the same text.  The kept position
-    is the earliest such line.  ``changed_words`` is 0 or 1.  Lines are parted by
+    that differs by few added, missing or changed words, stands earlier: under
+    a smaller ``doc_id``, or higher in the same text.  One word may differ, and
+    from 20 words on one in ``WORDS_PER_CHANGE`` of the shorter line's.  The kept
+    position is the earliest such line.  ``changed_words`` counts the words that
+    set the two apart, 0 for an equal line.  Lines are parted by
     line feeds and counted from 0; outer white space is ignored and words are
     parted by single spaces.  Blank lines, null texts and rows without an id
     give no rows.  Documents whose id repeats are compared as they stand, so
@@ -28,21 +37,22 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = _lines(docs).selectExpr("doc_id", "line_no", "line", "xxhash64(line) AS h1", "xxhash64(1, line) AS h2")
 
-    halves = _half_keys(lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1")))
+    counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
+    halves = _half_keys(counted.withColumn("grams", _rare_grams(_common_grams(docs), min_words)))
     firsts = halves.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in _HALVES)
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams"))
     )
     firsts.withColumns({k: F.when(F.col("n") >= min_words, F.col(k)) for k in _HALVES if k != "n"}).write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
 
     near = _near_lines(docs, firsts, folder).withColumnsRenamed({"first": "near_first"})
     known = firsts.select("h1", "h2", "first", "copies").join(near, F.col("first") == F.col("near_first"), "left")
-    known = known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept")
+    known = known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed")
     here = F.struct("doc_id", "line_no")
     dropped = lines.drop("line").join(known, ["h1", "h2"]).where((here != F.col("first")) | F.col("kept").isNotNull())
     kept = F.coalesce("kept", "first")
     return dropped.select(
-        "doc_id", "line_no", kept["doc_id"].alias("kept_doc_id"), kept["line_no"].alias("kept_line_no"), F.col("kept").isNotNull().cast("int").alias("changed_words")
+        "doc_id", "line_no", kept["doc_id"].alias("kept_doc_id"), kept["line_no"].alias("kept_line_no"), F.coalesce("changed", F.lit(0)).alias("changed_words")
     )
 
 
@@ -75,18 +85,57 @@ def _half_keys(lines: DataFrame) -> DataFrame:
     return lines.withColumns(fronts | backs).drop("line")
 
 
+def _grams(line: str) -> str:
+    n = _GRAM_WORDS
+    gram = ", ".join(f"w[i + {k}]" for k in range(n))
+    return f"transform(array(split({line}, ' ')), w -> transform(sequence(0, size(w) - {n}), i -> xxhash64({gram})))[0]"
+
+
+def _common_grams(docs: DataFrame) -> list[int]:
+    """The most common n-grams of a sample.  They only order the n-grams of a line, so results do not depend on them."""
+    lines = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
+    counts = lines.select("line").distinct().select(F.explode(F.array_distinct(F.expr(_grams("line")))).alias("gram")).groupBy("gram").count()
+    return [r["gram"] for r in counts.where("count >= 5").orderBy(F.desc("count"), "gram").limit(_COMMON_GRAMS).collect()]
+
+
+def _rare_grams(common: list[int], min_words: int):
+    """As many of a line's n-grams, the common ones last, as any line close enough must share one of.
+
+    A changed word breaks at most ``_GRAM_WORDS`` n-grams.  So if d words may
+    differ, at most ``_GRAM_WORDS * d`` n-grams of either line are missing from
+    the other, and the first ``_GRAM_WORDS * d + 1`` of both, in one order for
+    all lines, have one in common.
+    """
+    high, low = (1 << 63) - 1, "(-9223372036854775807L - 1L)"
+    order = F.transform(
+        F.array_distinct(F.expr(_grams("line"))), lambda g: F.when(g.isin(common), g.bitwiseAND(F.lit(high))).otherwise(g.bitwiseOR(F.expr(low)))
+    )
+    first = F.slice(F.sort_array(order), 1, F.expr(f"int({_GRAM_WORDS} * (n div {WORDS_PER_CHANGE}) + 1)"))
+    return F.when(F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE), first)
+
+
 def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
-    """``first`` and ``kept``: distinct lines with the earliest line before them that one word sets apart."""
-    # Lines that share no half with another line have no partner; few are left after this.
+    """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
+    keys = firsts.select("first", "n", F.explode("grams").alias("gram")).repartition("gram")
+    twice = keys.groupBy("gram").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("gram")
+    keys.join(twice, "gram", "left_semi").write.parquet(f"{folder}/grams")
+    keys = docs.sparkSession.read.parquet(f"{folder}/grams")
+    earlier = keys.select("gram", F.col("first").alias("kept"), F.col("n").alias("kept_n"))
+    close = F.expr(f"kept < first AND abs(n - kept_n) <= least(n, kept_n) div {WORDS_PER_CHANGE}")
+    keys.join(earlier, "gram").where(close).select("first", "kept").distinct().write.parquet(f"{folder}/pairs")
+    far_pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
+
+    # Lines that share no half with another line have no partner one word apart; few are left after this.
     keys = firsts.select("first", F.explode(F.array_distinct(F.array(*_HALVES[1:]))).alias("half")).where("half IS NOT NULL")
     shared = keys.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
-    maybe = keys.join(shared, "half", "left_semi").select("first.doc_id", "first.line_no")
-    wanted = maybe.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    texts = _lines(docs.join(wanted, "doc_id"), "wanted").where("array_contains(wanted, line_no)")
-    texts.select(F.struct("doc_id", "line_no").alias("first"), "line").distinct().write.parquet(f"{folder}/lines")
+    halved = keys.join(shared, "half", "left_semi").select("first", F.lit(True).alias("halved"))
+    maybe = halved.union(far_pairs.select(F.explode(F.array("first", "kept")), F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
+    wanted = maybe.groupBy("first.doc_id").agg(F.map_from_entries(F.collect_list(F.struct("first.line_no", "halved"))).alias("wanted"))
+    texts = _lines(docs.join(wanted, "doc_id"), "wanted").withColumn("halved", F.expr("wanted[line_no]")).where("halved IS NOT NULL")
+    texts.select(F.struct("doc_id", "line_no").alias("first"), "line", "halved").distinct().write.parquet(f"{folder}/lines")
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
 
-    variants = _deletion_variants(lines)
+    variants = _deletion_variants(lines.where("halved"))
     groups = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), F.col("first"))).alias("whole_line"), F.min(F.when(~F.col("whole"), F.col("first"))).alias("cut_line")
     )
@@ -95,9 +144,12 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     partner = F.when(F.col("pairs_with_whole"), F.col("whole_line")).otherwise(F.col("cut_line"))
     pairs = variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct()
 
+    lines = lines.drop("halved")
     other = lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line"))
-    checked = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line"))
-    return checked.groupBy("first").agg(F.min("kept").alias("kept"))
+    one = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
+    more = far_pairs.join(lines, "first").join(other, "kept").select("first", "kept", _words_apart("line", "kept_line").alias("changed")).where("changed > 0")
+    best = one.union(more).groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best"))
+    return best.select("first", "best.kept", "best.changed")
 
 
 def _deletion_variants(lines: DataFrame) -> DataFrame:
@@ -131,3 +183,19 @@ def _one_word_apart(a: str, b: str):
     same = f"(array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false))"
     rest = "slice({0}, int({2} + int(size({0}) >= size({1}))), size({0}))"
     return F.expr(f"abs(size({a}) - size({b})) <= 1 AND {rest.format(a, b, same)} = {rest.format(b, a, same)}")
+
+
+def _words_apart(a: str, b: str):
+    """The word edit distance of two long lines, or -1 if it is above what their length allows.
+
+    Every word becomes one character, numbered by its place among the words of
+    both lines, so the edit distance of the characters is that of the words.
+    """
+    a, b = f"split({a}, ' ')", f"split({b}, ' ')"
+    point = "(array_position(d, w) + 65535)"
+    utf8 = " + ".join(f"shiftleft(shiftright({point}, {6 * k}) & 63, {8 * k})" for k in range(4))
+    coded = "array_join(transform({0}, w -> cast(unhex(hex(4034953344 + " + utf8 + ")) AS string)), '')"
+    return F.expr(
+        f"transform(array(array_distinct(concat({a}, {b}))), d -> levenshtein({coded.format(a)}, {coded.format(b)},"
+        f" int(least(size({a}), size({b})) div {WORDS_PER_CHANGE})))[0]"
+    )

@@ -107,6 +107,30 @@ def test_duplicate_lines_against_all_pairs(spark):
         assert row.text == kept
 
 
+def test_long_lines_may_differ_in_one_word_of_ten(spark):
+    pick = random.Random(13)
+    lines = []
+    for n in (19, 20, 29, 40, 63):
+        base = [pick.choice("abcdefghijklmnopqrst") for _ in range(n)]
+        for edits in (0, 1, 2, 3, 4, 5, 7, 9):
+            line = list(base)
+            for k in range(edits):
+                at = (2 * k + 1) * len(line) // (2 * edits)
+                line[at : at + 1] = [[f"é{edits}"], [], [line[at], f"new{edits}"]][pick.randrange(3)]
+            lines.append(line)
+    pick.shuffle(lines)
+    want = {}
+    for i, line in enumerate(lines):
+        for k, other in enumerate(lines[:i]):
+            shorter = min(len(line), len(other))
+            if (apart := word_distance(line, other)) <= max(1, shorter // 10):
+                want[i] = (k, apart)
+                break
+    assert {apart for _, apart in want.values()} > {1, 2, 3, 4}
+    got = {r.doc_id: (r.kept_doc_id, r.changed_words) for r in duplicate_lines(frame(spark, [" ".join(x) for x in lines])).collect()}
+    assert got == want
+
+
 def test_simhash_follows_its_definition():
     def plain(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
