@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,46 @@ from tessera.llm.text import IS_GAP, TextBytes, bucket, text_slices, windows
 
 MIN_DICE = 0.8
 
-# Notices by SPDX identifier; one licence can have several.
+_GNU_NOTICE = (
+    "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} Public License as "
+    "published by the Free Software Foundation{3} version {4} of the License, or (at your option) any later version."
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The short, the usual and the long notice of each Creative Commons licence."""
+    for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+        for code, name in _CREATIVE_COMMONS.items():
+            spdx, notice = f"CC-{code}-{version}", f"This work is licensed under {{}} Creative Commons {name} {version} {scope} License."
+            yield spdx, f"Licensed under CC {code} {version}."
+            yield spdx, notice.format("a")
+            yield spdx, (
+                f"{notice.format('the')} To view a copy of this license, visit http://creativecommons.org/licenses/{code.lower()}/{version}/ "
+                "or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+            )
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted(files("tessera.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+# Notices and full texts by SPDX identifier; one licence can have several.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -37,31 +77,46 @@ NOTICES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("BSD-2-Clause", _BSD_CONDITIONS),
     (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
-        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-        "distribution.",
+        "BSD-3-Clause",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
-    ),
+    ("GPL-3.0", _GNU_NOTICE.format("program", ":", "General", ", either", 3)),
+    ("GPL-2.0", _GNU_NOTICE.format("program", ";", "General", "; either", 2)),
+    ("LGPL-3.0", _GNU_NOTICE.format("program", ":", "Lesser General", ", either", 3)),
+    ("LGPL-2.1", _GNU_NOTICE.format("library", ";", "Lesser General", "; either", 2.1)),
+    ("LGPL-2.0", _GNU_NOTICE.format("library", ";", "Library General", "; either", 2)),
+    ("AGPL-3.0", _GNU_NOTICE.format("program", ":", "Affero General", ", either", 3)),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide. This software is distributed without any warranty. You should have received a copy "
+        "of the CC0 Public Domain Dedication along with this software. If not, see http://creativecommons.org/publicdomain/zero/1.0/.",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial "
+        "or non-commercial, and by any means.",
+    ),
+    *_creative_commons(),
+    *_full_texts(),
 ]
 
 _FILTER_BITS = 18
@@ -73,13 +128,14 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, m
     Texts and notices are lower-cased and reduced to words of letters and
     digits; words count from 0.  A passage anywhere in the text matches a notice
     if their word bigrams have a Dice coefficient of ``min_dice`` or more.  Of
-    overlapping matches the best stays, and the longest notice of equally good
-    ones.  Null and empty texts match nothing.  Repeated documents repeat
+    overlapping matches the one stays that explains most: the bigrams that
+    passage and notice share, less those that only one of them has.  Null and empty texts match nothing.  Repeated documents repeat
     their rows.
     """
     words = TextBytes.of(pa.array([n for _, n in notices]), lower=True).words(IS_GAP)
     grams, at = windows(words.hashes, words, 2)
     templates = [np.sort(grams[words.text_of[at] == i]) for i in range(len(notices))]
+    names = [name for name, _ in notices]
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[bucket(grams, _FILTER_BITS)] = True
 
@@ -95,7 +151,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, m
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id").take(pa.array([words.text_of[lo] for _, lo, _, _ in best], pa.int64())),
-                    pa.array([notices[i][0] for *_, i in best], pa.string()),
+                    pa.array([names[i] for *_, i in best], pa.string()),
                     pa.array([dice for dice, *_ in best], pa.float64()),
                     pa.array([lo - words.first[words.text_of[lo]] for _, lo, _, _ in best], pa.int64()),
                     pa.array([hi - words.first[words.text_of[lo]] for _, lo, hi, _ in best], pa.int64()),
@@ -138,7 +194,12 @@ def _passages(template: np.ndarray, grams: np.ndarray, at: np.ndarray, text: np.
 def _without_overlaps(matches: list[tuple], templates: list[np.ndarray]) -> list[tuple]:
     kept: list[tuple] = []
     taken: set[int] = set()
-    for match in sorted(matches, key=lambda m: (-m[0], -len(templates[m[3]]), m[1:])):
+
+    def explained(match: tuple) -> float:
+        dice, lo, hi, i = match
+        return (hi - lo + len(templates[i])) * (1.5 * dice - 1)
+
+    for match in sorted(matches, key=lambda m: (-explained(m), m[1:])):
         words = range(match[1], match[2] + 1)
         if taken.isdisjoint(words):
             taken.update(words)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contaminated_documents
 from tessera.llm.language import predict_languages
-from tessera.llm.licenses import license_notices
+from tessera.llm.licenses import NOTICES, license_notices
 from tessera.llm.line_dedup import drop_duplicate_lines, duplicate_lines
 from tessera.llm.near_duplicates import close_pairs, near_duplicate_groups, simhash
 from tessera.llm.pieces import decode_documents, encode_documents
@@ -255,6 +255,29 @@ def test_license_notices_are_found_inside_texts(spark):
     assert got == [(0, "Apache-2.0", 1.0, 5, 12), (1, "CC-BY-NC-4.0", 1.0, 0, 6)]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    commons = "This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this license, visit http://creativecommons.org/licenses/{}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+    bsd = dict(NOTICES)["BSD-2-Clause"]
+    cases = [
+        ("GPL-2.0", gnu.format("General", 2)),
+        ("GPL-3.0", gnu.format("General", 3)),
+        ("LGPL-3.0", gnu.format("Lesser General", 3)),
+        ("AGPL-3.0", gnu.format("Affero General", 3)),
+        ("CC-BY-4.0", commons.format("Attribution", "by")),
+        ("CC-BY-SA-4.0", commons.format("Attribution-ShareAlike", "by-sa")),
+        ("CC-BY-NC-4.0", commons.format("Attribution-NonCommercial", "by-nc")),
+        ("CC-BY-NC-ND-4.0", commons.format("Attribution-NonCommercial-NoDerivatives", "by-nc-nd")),
+        ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", f"{bsd} 3. Neither the name of Example Mills Ltd. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+        *((name, text) for name, text in NOTICES if len(text) > 150),
+    ]
+    got = {}
+    for row in license_notices(frame(spark, [f"Some prose before. {text} More prose." for _, text in cases])).collect():
+        got.setdefault(row.doc_id, set()).add(row.license)
+    assert [(name, got.get(i)) for i, (name, _) in enumerate(cases)] == [(name, {name}) for name, _ in cases]
+
+
 def test_shards_are_contiguous_gapless_and_balanced(spark):
     rows = spark.range(5000).select("id", (F.col("id") % 97 + 1).alias("size"))
     got = balanced_shards(rows, "size", ["id"], 7).toPandas().sort_values("id")
