@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +48,9 @@ def token_counts(docs: DataFrame, model: bytes, max_tokens: int = 4096) -> DataF
             found = _lengths(strings(words, new[at]), model)
             seen.put(keys, found)
             length[new] = found[back]
-            tokens, size = words.sum_by_text(length), np.diff(words.text.offsets) - 1
+            tokens, size = words.sum_by_text(length), pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(size), pa.array(tokens), pa.array(tokens > max_tokens)],
+                [rows.column("doc_id"), size, pa.array(tokens), pa.array(tokens > max_tokens)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],
             )
 

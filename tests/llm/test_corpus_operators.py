@@ -59,7 +59,7 @@ def test_encoding_equals_the_library_and_decodes_back(spark, model):
 
 
 def test_token_counts_equal_the_library(spark, model):
-    texts = ODD_TEXTS + random_texts(300)
+    texts = ODD_TEXTS + random_texts(300) + ["a\u2581b \u2581", "\u2581"]
     library = load_model(model)
     for row in token_counts(frame(spark, texts), model, max_tokens=100).collect():
         text = texts[row.doc_id] or ""
