@@ -5,7 +5,8 @@
 reads ``documents`` and the tables that the stages need (``labels``,
 ``benchmark``) from the folder.  Every stage is written as Parquet below
 ``spark.checkpoint.dir`` and read again, so a lost executor costs one stage at
-most.  All stages but the last return the columns of ``documents``.
+most.  All stages but the last return the columns of ``documents`` and the key
+that the first one gives every row, so ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -23,34 +24,57 @@ from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 
+# Numbers the rows in the order of their ids, those without an id first.
+ROW = "_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the documents with a key for every row; it is stored because it would differ if it were computed again."""
+    out = run_folder(spark, "corpus-rows")
+    docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn(ROW, F.monotonically_increasing_id()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row's key as ``doc_id``, if they have one."""
+    return docs.select(F.col(ROW if ROW in docs.columns else "doc_id").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose key is not the ``doc_id`` of a row in ``dropped``."""
+    key = ROW if ROW in docs.columns else "doc_id"
+    return docs.join(dropped.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return _without(docs, quality_verdicts(docs, read_table(spark, folder, "labels")).where("NOT kept"))
+    """Give every row a key, and drop documents that fail the quality rules."""
+    docs = _with_row_keys(spark, docs)
+    verdicts = quality_verdicts(docs, read_table(spark, folder, "labels"), key=ROW)
+    return _without(docs, verdicts.where("NOT kept").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that stand earlier in the corpus out of the texts, and count the characters that are left."""
-    return drop_duplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    if ROW in docs.columns:
+        cut = drop_duplicate_lines(docs.withColumnsRenamed({"doc_id": "_id", ROW: "doc_id"})).withColumnsRenamed({"doc_id": ROW, "_id": "doc_id"})
+    else:
+        cut = drop_duplicate_lines(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+    return _without(docs, near_duplicate_groups(_by_row(docs)).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, contaminated_documents(docs, read_table(spark, folder, "benchmark")))
+    return _without(docs, contaminated_documents(_by_row(docs), read_table(spark, folder, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts that are left."""
-    return encode_documents(docs, piece_model())
+    return encode_documents(docs.drop(ROW), piece_model())
 
 
 STAGES = [

@@ -110,7 +110,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINI
     return QualityModel(fitted.coefficients.toArray() * scale, fitted.intercept * scale + shift)
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY, key: str = "doc_id") -> DataFrame:
     """One row per document with its counts and whether it is kept.
 
     ``base_failed`` marks texts of under ``MIN_WORDS`` words or with more than
@@ -118,7 +118,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, min_probability: float
     are kept if the classifier's probability of good quality is at least
     ``min_probability``; ``quality`` is that probability, and null when there
     are no labels of both kinds to learn from, in which case they are kept.
-    A null text counts as empty.
+    A null text counts as empty.  Rows are named by the column ``key``; labels
+    always belong to a ``doc_id``.
     """
     model = fit_quality_model(docs, labels)
 
@@ -133,7 +134,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, min_probability: float
             quality = model.probability(text, words) if model else None
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column("doc_id"),
+                    rows.column(key),
                     pa.array(n_words, pa.int64()),
                     pa.array(words.sum_by_text(chars[words.end] - chars[words.start])),
                     pa.array(text.sum_by_text(IS_SYMBOL[text.data[:-8]].astype(np.int64))),
@@ -143,12 +144,12 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, min_probability: float
                     pa.array(~failed & (quality >= min_probability) if model else ~failed),
                     pa.array(quality, pa.float64()) if model else pa.nulls(rows.num_rows, pa.float64()),
                 ],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"],
+                [key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema[key].dataType.simpleString()
     schema = (
-        f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        f"{key} {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, base_failed boolean, kept boolean, quality double"
     )
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select(key, "text").mapInArrow(run, schema)

@@ -303,6 +303,19 @@ def test_cut_texts_have_their_length_counted_anew(spark, tiny):
     assert sorted(map(tuple, got.collect())) == [(1, "a b c\nd", 7), (2, "e é", 3), (3, None, None)]
 
 
+def test_stages_decide_on_rows_whose_ids_are_missing_or_repeat(spark, tiny):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    good, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "stone"))
+    item = spark.read.parquet(f"{tiny}/benchmark.parquet").where("length(text) > 120").first().text
+    leak = " ".join(f"leaf{i}" for i in range(40)) + "\n" + item
+    rows = [(1, good, 0), (1, good, 0), (None, "too short", 0), (None, leak, 0), (None, other, 0), (2, other, 0)]
+    docs = pipeline.keep_good_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), tiny).localCheckpoint()
+    assert sorted(r.text for r in docs.collect()) == sorted([good, good, leak, other, other])
+    assert sorted(r.text for r in pipeline.drop_repeated_lines(spark, docs, tiny).collect()) == sorted(["", "", good, leak, other])
+    assert sorted(r.text for r in pipeline.keep_one_of_near_duplicates(spark, docs, tiny).collect()) == sorted([good, leak, other])
+    assert sorted(r.text for r in pipeline.drop_benchmark_leaks(spark, docs, tiny).collect()) == sorted([good, good, other, other])
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, tiny):
     pipeline = pytest.importorskip("corpus_pipeline")
     done = pipeline.run(spark, tiny)
