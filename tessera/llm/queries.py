@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.clustering import cluster_vectors
 from tessera.llm.decontamination import contaminated_documents
 from tessera.llm.language import predict_languages
 from tessera.llm.licenses import license_notices
@@ -18,6 +19,7 @@ from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import balanced_shards
 from tessera.llm.token_counts import token_counts
 from tessera.llm.toxicity import toxicity_scores
+from tessera.llm.vector_codes import compress_vectors
 from tessera.sources.tables import read_table
 
 SHARDS = 40
@@ -90,3 +92,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, with its distance."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook numbers, with the error that the code makes."""
+    return compress_vectors(read_table(spark, folder, "embeddings"))
