@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +48,19 @@ def keyed_folder(spark: SparkSession, name: str, key: str) -> str:
     root = posixpath.dirname(checkpoints.rstrip("/")) if checkpoints else shared_root(spark)
     digest = hashlib.md5(key.encode("utf-8")).hexdigest()[:12]
     return f"{root}/tessera/{name}-{digest}"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query inside the block as soon as it ends.
+
+    For jobs that store one step's result before the next one reads it: their
+    disks then hold the files of one step, not those of all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
