@@ -17,6 +17,7 @@ from tessera.llm.pieces import encode_documents
 from tessera.llm.pretokens import read_model
 from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import balanced_shards
+from tessera.llm.suffix_dedup import drop_repeated_passages
 from tessera.llm.token_counts import token_counts
 from tessera.llm.toxicity import toxicity_scores
 from tessera.llm.vector_codes import compress_vectors
@@ -94,6 +95,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    cut = drop_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest of 40 centroids for every embedding, with its distance."""
     return cluster_vectors(read_table(spark, folder, "embeddings"))
