@@ -32,7 +32,7 @@ from tessera.session import freed_shuffles, run_folder
 # Bytes that a passage needs to count as repeated.
 LENGTH = 50
 # Length of the grams in each round before the last.
-GROWTH = (16, 32)
+GROWTH = (16, 40)
 
 # What a round finds out about a stretch.
 _REPEATED, _GOES_ON, _OPEN, _EDGE = range(4)
