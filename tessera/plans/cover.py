@@ -83,10 +83,10 @@ def _decoded_split(spark: SparkSession, sf_dir: str, cuts, offset: int = 0, decl
     return rows
 
 
-def tree_evaluation_job(data: DataFrame, max_depth: int = 20, max_bins: int = 300) -> dict[str, DataFrame]:
+def tree_evaluation_job(data: DataFrame, max_depth: int = 20, max_bins: int = 300, max_fit_rows: int = MAX_FIT_ROWS) -> dict[str, DataFrame]:
     """Fit a gini tree on 'train', score 'cv': confusion counts, per-class metrics, priors and chance."""
     train, cv = data.where("split = 'train'"), data.where("split = 'cv'")
-    model = CV.tree("gini", max_depth, max_bins, seed=SEED).fit(train)
+    model = CV.tree("gini", max_depth, max_bins, seed=SEED).fit(CV.bounded_plots(train, max_fit_rows))
     counts = EV.confusion_counts(CV.label_prediction(model.transform(cv)))
     classes = [float(c) for c in range(7)]
     per_class = EV.per_class_metrics(counts, classes)
@@ -99,9 +99,9 @@ def tree_evaluation_job(data: DataFrame, max_depth: int = 20, max_bins: int = 30
     return {"model": model, "confusion": counts, "report": report, "priors": priors, "chance": chance}
 
 
-def cover_tree_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_tree_evaluation(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Deep gini tree (depth 20, 300 bins) on 80%, precision/recall per class and accuracy on the 10% cv split."""
-    job = tree_evaluation_job(_raw_split(spark, sf_dir, CV.THREE_WAY, offset=1))
+    job = tree_evaluation_job(_raw_split(spark, sf_dir, CV.THREE_WAY, offset=1), max_fit_rows=max_fit_rows)
     store_tables(spark, "cover-tree-evaluation", priors=job["priors"], chance=job["chance"])
     return job["report"]
 
@@ -124,18 +124,18 @@ def _importance_frame(spark: SparkSession, pairs: list[tuple[str, float]]) -> Da
     return spark.createDataFrame(pairs, schema)
 
 
-def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Decoded features ranked by importance in a 10-tree entropy forest trained on the 90% side."""
     data = _decoded_split(spark, sf_dir, CV.TWO_WAY)
-    model = CV.forest(10, "entropy", 20, 300, seed=SEED).fit(data.where("split = 'train'"))
+    model = CV.forest(10, "entropy", 20, 300, seed=SEED).fit(CV.bounded_plots(data.where("split = 'train'"), max_fit_rows))
     return _importance_frame(spark, CV.importances(model, CV.DECODED_FEATURES)).orderBy(F.desc("importance"))
 
 
-def predict_unlabelled_plots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def predict_unlabelled_plots(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Cover type and class probabilities of plots without a label, from a forest trained on all labelled plots."""
     decoded = CV.decode_one_hot(_samples(spark, sf_dir))
     known = CV.with_categories(CV.labelled(decoded, CV.DECODED_FEATURES), CV.DECODED_FEATURES, DECLARED_ARITIES)
-    model = CV.forest(10, "entropy", 20, 300, seed=SEED).fit(known)
+    model = CV.forest(10, "entropy", 20, 300, seed=SEED).fit(CV.bounded_plots(known, max_fit_rows))
     unknown = CV.complete(decoded.where(F.col(CV.LABEL).isNull()), CV.DECODED_FEATURES)
     scored = model.transform(CV.with_categories(unknown, CV.DECODED_FEATURES, DECLARED_ARITIES))
     return scored.select(
@@ -173,42 +173,43 @@ def _tuning_rows(tvs_model, points: list[dict], test: DataFrame, train: DataFram
     return [(p, float(tvs_model.validationMetrics[i]), i == best, test_acc, tr_acc) for i, p in enumerate(points)]
 
 
-def _tree_tuning(spark: SparkSession, data: DataFrame, stages: list) -> DataFrame:
-    train, test = data.where("split = 'train'").cache(), data.where("split = 'test'")
+def _tree_tuning(spark: SparkSession, data: DataFrame, stages: list, max_fit_rows: int) -> DataFrame:
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    fitted = CV.bounded_plots(train, max_fit_rows).cache()
     try:
         est = CV.tree(seed=SEED)
         maps = [{getattr(est, k): v for k, v in p.items()} for p in TREE_TUNING_GRID]
-        tvs = CV.tune_with_split(train, stages, est, maps, seed=SEED)
-        rows = _tuning_rows(tvs, TREE_TUNING_GRID, test, train, True)
+        tvs = CV.tune_with_split(fitted, stages, est, maps, seed=SEED)
     finally:
-        train.unpersist()
+        fitted.unpersist()
+    rows = _tuning_rows(tvs, TREE_TUNING_GRID, test, train, True)
     schema = "impurity string, max_depth int, max_bins int, min_info_gain double, validation_accuracy double, best boolean, test_accuracy double, train_accuracy double"
     return spark.createDataFrame(
         [(p["impurity"], p["maxDepth"], p["maxBins"], p["minInfoGain"], v, b, t, tr) for p, v, b, t, tr in rows], schema
     )
 
 
-def cover_tree_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_tree_tuning(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """16-point tree grid on raw features with an internal 90/10 validation split; best refitted and tested."""
     rows = CV.split_plots(CV.labelled(_samples(spark, sf_dir), CV.RAW_FEATURES), CV.TWO_WAY)
     assembler = VectorAssembler(inputCols=CV.RAW_FEATURES, outputCol="features")
-    return _tree_tuning(spark, rows, [assembler])
+    return _tree_tuning(spark, rows, [assembler], max_fit_rows)
 
 
-def cover_categorical_tree_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_categorical_tree_tuning(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """The same grid on decoded features, small-range features detected as categorical."""
     rows = _decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False)
     assembler = VectorAssembler(inputCols=CV.DECODED_FEATURES, outputCol="raw_features")
-    return _tree_tuning(spark, rows, [assembler, CV.vector_indexer(40)])
+    return _tree_tuning(spark, rows, [assembler, CV.vector_indexer(40)], max_fit_rows)
 
 
 FOREST_TUNING_GRID = _grid(minInfoGain=[0.0, 0.05], numTrees=[1, 10])
 
 
-def forest_tuning_job(data: DataFrame) -> dict:
+def forest_tuning_job(data: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> dict:
     """Tune the forest grid with an internal validation split; importances and unlabelled test predictions of the best."""
     spark = data.sparkSession
-    train, test = data.where("split = 'train'").cache(), data.where("split = 'test'")
+    train, test = CV.bounded_plots(data.where("split = 'train'"), max_fit_rows).cache(), data.where("split = 'test'")
     try:
         est = CV.forest(impurity="entropy", max_depth=20, max_bins=300, seed=SEED)
         maps = [{getattr(est, k): v for k, v in p.items()} for p in FOREST_TUNING_GRID]
@@ -227,9 +228,9 @@ def forest_tuning_job(data: DataFrame) -> dict:
     return {"grid": points, "importances": imp, "test_predictions": blind, "model": best}
 
 
-def cover_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_forest_tuning(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Forest grid (min info gain x tree count) on decoded categorical features; best tested."""
-    job = forest_tuning_job(_decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False))
+    job = forest_tuning_job(_decoded_split(spark, sf_dir, CV.TWO_WAY, declared=False), max_fit_rows)
     store_tables(spark, "cover-forest-tuning", importances=job["importances"], test_predictions=job["test_predictions"])
     return job["grid"]
 
@@ -241,13 +242,14 @@ def holdout_grid_search(
 
     Points are fitted concurrently (``parallelism`` Spark jobs at a time) over
     the cached train and cv rows, as ``TrainValidationSplit`` does.  A fit uses
-    at most about ``max_fit_rows`` plots; 'cv' and 'test' are scored in full.
+    at most about ``max_fit_rows`` plots; every score covers its whole split.
     """
-    train = CV.bounded_plots(data.where("split = 'train'"), max_fit_rows).cache()
+    train = data.where("split = 'train'").cache()
+    fitted = CV.bounded_plots(train, max_fit_rows)
     cv = data.where("split = 'cv'").cache()
 
     def evaluate(p: dict) -> tuple:
-        model = estimator.copy({getattr(estimator, k): v for k, v in p.items()}).fit(train)
+        model = estimator.copy({getattr(estimator, k): v for k, v in p.items()}).fit(fitted)
         return p, CV.accuracy(model.transform(cv)), CV.accuracy(model.transform(train))
 
     try:
@@ -274,22 +276,22 @@ def _holdout_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     )
 
 
-def cover_holdout_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_holdout_grid_search(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Tree settings ranked on the fixed cv split; the best refitted on train+cv and scored on test."""
     data = _raw_split(spark, sf_dir, CV.THREE_WAY, offset=1)
-    return _holdout_frame(spark, holdout_grid_search(data, CV.tree(seed=SEED), HOLDOUT_GRID))
+    return _holdout_frame(spark, holdout_grid_search(data, CV.tree(seed=SEED), HOLDOUT_GRID, max_fit_rows=max_fit_rows))
 
 
-def cover_categorical_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_categorical_grid_search(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """As the holdout search, on decoded features with wilderness (4) and soil (40) declared categorical."""
     data = _decoded_split(spark, sf_dir, CV.THREE_WAY, offset=1)
-    return _holdout_frame(spark, holdout_grid_search(data, CV.tree(seed=SEED), CATEGORICAL_HOLDOUT_GRID))
+    return _holdout_frame(spark, holdout_grid_search(data, CV.tree(seed=SEED), CATEGORICAL_HOLDOUT_GRID, max_fit_rows=max_fit_rows))
 
 
-def cover_forest_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cover_forest_fixed(spark: SparkSession, sf_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """A 20-tree entropy forest (depth 30, 300 bins) on train+cv with declared categories, scored on test."""
     data = _decoded_split(spark, sf_dir, CV.THREE_WAY, offset=1)
-    known = CV.bounded_plots(data.where(F.col("split").isin("train", "cv")), MAX_FIT_ROWS)
+    known = CV.bounded_plots(data.where(F.col("split").isin("train", "cv")), max_fit_rows)
     model = CV.forest(20, "entropy", 30, 300, seed=SEED).fit(known)
     test = model.transform(data.where("split = 'test'"))
     return test.agg(

@@ -106,6 +106,28 @@ def test_fits_are_bounded_only_beyond_the_limit(spark):
     assert CV.bounded_plots(plots.limit(0), 10).count() == 0
 
 
+def test_scores_cover_all_training_plots_when_fits_do_not(spark):
+    # Made-up plots: those that the bounded fit picks have label 0 or 1 by their feature, the others always 2.
+    plots = spark.range(4_000).withColumnRenamed("id", "plot_id").withColumn("split", F.lit("train"))
+    picked = CV.bounded_plots(plots, 1_000).withColumn("picked", F.lit(True))
+    labelled = plots.join(picked, ["plot_id", "split"], "left").select(
+        "plot_id",
+        F.explode(F.array(F.lit("train"), F.lit("cv"), F.lit("test"))).alias("split"),
+        (F.col("plot_id") % 2).cast("double").alias("x"),
+        F.when(F.col("picked"), (F.col("plot_id") % 2).cast("double")).otherwise(2.0).alias("label"),
+    )
+    [(_, cv, train, best, _)] = cover.holdout_grid_search(CV.assemble(labelled, ["x"]), CV.tree(), [{"maxDepth": 20}], max_fit_rows=1_000)
+    assert best and train == cv == picked.count() / 4_000
+
+
+@pytest.mark.parametrize("job", [cover.cover_tree_evaluation, cover.cover_forest_fixed, cover.cover_tree_tuning, cover.cover_forest_tuning])
+def test_deep_trees_fit_on_a_stated_number_of_plots(spark, tiny, monkeypatch, job):
+    bounds, bounded = [], CV.bounded_plots
+    monkeypatch.setattr(CV, "bounded_plots", lambda plots, most: bounds.append(most) or bounded(plots, most))
+    assert job(spark, tiny, max_fit_rows=150).count() > 0
+    assert bounds == [150]
+
+
 def test_tree_evaluation_stores_priors_and_chance(spark, tiny):
     assert cover.cover_tree_evaluation(spark, tiny).count() == 7
     shares = stored(spark, "cover-tree-evaluation", "priors").groupBy("split").agg(F.sum("share").alias("all"))
