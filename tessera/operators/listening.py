@@ -136,13 +136,29 @@ def canonicalize_plays(plays: DataFrame, aliases: DataFrame, item_col: str = "ar
     return joined.select(*cols)
 
 
-def id_ranges(lines: DataFrame) -> DataFrame:
-    """Extremes of user and artist ids over well-formed 64-bit lines, and whether they fit 32 bits."""
+def wide_play_lines(lines: DataFrame) -> DataFrame:
+    """Well-formed listening lines with ids and counts of up to 64 bits, which may be too large for a model."""
     typed = _play_fields(distinct_lines(lines), int64_text)
     ok = typed.where(
         F.col("_shape") & F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("play_count").isNotNull()
     )
-    ext = ok.agg(
+    return ok.select(*LINE_KEY, "user_id", "artist_id", "play_count")
+
+
+def narrow_plays(wide: DataFrame) -> DataFrame:
+    """The rows of :func:`wide_play_lines` that fit 32 bits: the same plays as :func:`parse_play_lines` gives."""
+    values = ["user_id", "artist_id", "play_count"]
+    return wide.withColumns({c: F.col(c).try_cast("int") for c in values}).dropna(subset=values)
+
+
+def id_ranges(lines: DataFrame) -> DataFrame:
+    """Extremes of user and artist ids over well-formed 64-bit lines, and whether they fit 32 bits."""
+    return wide_id_ranges(wide_play_lines(lines))
+
+
+def wide_id_ranges(wide: DataFrame) -> DataFrame:
+    """The extremes of :func:`id_ranges` for lines that are parsed already."""
+    ext = wide.agg(
         F.count("*").alias("n_lines"),
         F.min("user_id").alias("min_user"),
         F.max("user_id").alias("max_user"),

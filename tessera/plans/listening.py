@@ -132,6 +132,13 @@ def split_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return split_plays_frame(_canonical(spark, sf_dir))
 
 
+def stored_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The canonical plays written once, for jobs that read them several times."""
+    stored = run_folder(spark, "canonical-plays")
+    _canonical(spark, sf_dir).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
 def _split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     # Stored once: training, scoring and sampling all read it, and none parses the log again.
     stored = run_folder(spark, "split-plays")

@@ -33,13 +33,13 @@ def _estimator(settings, seed: int = SEED):
     return RC.als(rank=rank, max_iter=iters, reg=reg, alpha=alpha, seed=seed)
 
 
-def check_id_ranges(play_lines: DataFrame) -> DataFrame:
+def check_id_ranges(wide: DataFrame) -> DataFrame:
     """Report id extremes before fitting; warn when well-formed lines carry ids beyond 32 bits.
 
-    Such lines never reach the model: the strict parser rejects them into
-    the quarantine, so the fitted ids always fit.
+    Such lines never reach the model: only rows that fit 32 bits are plays,
+    so the fitted ids always fit.
     """
-    ranges = LS.id_ranges(play_lines)
+    ranges = LS.wide_id_ranges(wide)
     row = ranges.first()
     if row is not None and not row["fits_int32"]:
         warnings.warn(f"listening lines with ids beyond 32 bits are excluded from the model: {row.asDict()}")
@@ -52,12 +52,17 @@ def model_build_job(
     """Fit on all canonical plays (rank 10, 5 iterations, reg 0.01, alpha 1) and inspect one user.
 
     Returns the model, the user's factor vector, their played artists with
-    names and their top ``n`` artists with names.
+    names and their top ``n`` artists with names.  The log is parsed once: the
+    id report, the fit and the lookups all read what that stored.
     """
-    ranges = check_id_ranges(play_lines)
-    plays = LS.canonicalize_plays(LS.parse_play_lines(play_lines), LS.parse_alias_lines(alias_lines))
+    spark, folder = play_lines.sparkSession, run_folder(play_lines.sparkSession, "recommender-plays")
+    LS.wide_play_lines(play_lines).write.parquet(f"{folder}/parsed")
+    wide = spark.read.parquet(f"{folder}/parsed")
+    ranges = check_id_ranges(wide)
+    LS.canonicalize_plays(LS.narrow_plays(wide), LS.parse_alias_lines(alias_lines)).write.parquet(f"{folder}/canonical")
+    plays = spark.read.parquet(f"{folder}/canonical")
     artists = LS.parse_artist_lines(artist_lines)
-    who = user if user is not None else LS.busiest_user(plays)
+    who = user if user is not None else LS.busiest_user(plays).checkpoint()
     model = RC.fit(plays, _estimator(BUILD_SETTINGS))
     factors = model.userFactors.join(who.select(F.col("user_id").alias("id")), "id", "left_semi")
     history = LS.user_history(plays, artists, who)
@@ -80,7 +85,7 @@ def batch_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The named list of the user with most plays is stored beside the run.
     """
-    plays = PL._canonical(spark, sf_dir)
+    plays = PL.stored_plays(spark, sf_dir)
     model = RC.fit(plays, _estimator(BATCH_SETTINGS))
     store_tables(spark, "batch-recommendations", named_top=recommendations_for_users(PL.artists(spark, sf_dir), LS.busiest_user(plays), model))
     return RC.top_item_lists(model, 5)
@@ -94,8 +99,8 @@ def related_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def als_model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the fitted model, load it in a new session and compare the busiest user's top five."""
-    plays = PL._canonical(spark, sf_dir)
-    who = LS.busiest_user(plays)
+    plays = PL.stored_plays(spark, sf_dir)
+    who = LS.busiest_user(plays).checkpoint()
     model = RC.fit(plays, _estimator(BUILD_SETTINGS))
     folder = run_folder(spark, "als-model")
     RC.save(model, folder)
@@ -201,7 +206,7 @@ def recommendations_for_users(artists: DataFrame, users: DataFrame, model, n: in
 
 def busiest_users_recommendations(spark: SparkSession, sf_dir: str, users: int = 100) -> DataFrame:
     """Named top-five lists for the ``users`` users with most rows, from the model fitted on all plays."""
-    plays = PL._canonical(spark, sf_dir)
+    plays = PL.stored_plays(spark, sf_dir)
     who = (
         plays.groupBy("user_id").agg(F.count("*").alias("_rows"))
         .orderBy(F.desc("_rows"), "user_id").limit(users).select("user_id")

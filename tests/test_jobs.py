@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import cover as CV
+from tessera.operators import listening as LS
 from tessera.plans import cover, listening, recommend
 from tessera.session import keyed_folder, shared_root
 
@@ -49,6 +50,12 @@ def test_model_build_stores_the_users_factors_and_history(spark, tiny):
     assert stored(spark, "recommender-build", "history").count() > 0
 
 
+def test_plays_taken_from_the_wide_log_are_those_of_the_parser(spark, tiny):
+    lines = spark.read.parquet(f"{tiny}/play_lines.parquet")
+    plays, parsed = LS.narrow_plays(LS.wide_play_lines(lines)), LS.parse_play_lines(lines)
+    assert plays.schema == parsed.schema and plays.exceptAll(parsed).isEmpty() and parsed.exceptAll(plays).isEmpty()
+
+
 def test_batch_lists_and_the_named_one(spark, tiny):
     lists = {r.user_id: r.artists for r in recommend.batch_recommendations(spark, tiny).collect()}
     plays = listening.canonicalize_plays(spark, tiny)
