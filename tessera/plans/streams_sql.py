@@ -15,3 +15,11 @@ FROM t
 WORD_COUNTS_BY_FILE_SQL = f"""
 SELECT drop_file, word, CAST(COUNT(*) AS BIGINT) AS n FROM ({STREAM_TOKENS_SQL}) GROUP BY drop_file, word
 """
+
+# A session ends where the user's next event comes 30 minutes later or more.
+EVENT_SESSIONS_SQL = """
+WITH once AS (SELECT DISTINCT event_id, user_id, ts::TIMESTAMP AS ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+steps AS (SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, TRUE) AS starts FROM once WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM steps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events FROM numbered GROUP BY user_id, session
+"""

@@ -7,8 +7,8 @@ import time
 from pyspark.sql import functions as F
 
 from tessera.streaming.listening import listening_totals, start_listening_totals
-from tessera.streaming.source import file_lines, file_stream, line_stream
-from tessera.streaming.wordcount import start_line_capture, start_word_counts
+from tessera.streaming.source import line_stream
+from tessera.streaming.wordcount import captured_lines, start_line_capture, start_word_counts
 
 
 def drop(folder, name, lines, stamp):
@@ -28,13 +28,12 @@ def test_batches_follow_arrival_and_survive_restart(spark):
     drop(inbox, "a.txt", ["a", "", "   ", " A"], now + 1)
 
     def run():
-        lines = file_lines(file_stream(spark, inbox))
-        start_line_capture(lines, out, ckpt, ["file", "line_no", "value"]).awaitTermination()
+        start_line_capture(line_stream(spark, inbox), out, ckpt).awaitTermination()
 
     run()
     drop(inbox, "c.txt", ["last line"], now + 2)
     run()  # restart from the checkpoint: only the new file is processed
-    got = spark.read.parquet(out).select(F.regexp_extract("file", r"([^/]+)$", 1).alias("f"), "line_no", "value", "batch")
+    got = captured_lines(spark, out).select(F.regexp_extract("file", r"([^/]+)$", 1).alias("f"), "line_no", "value", "batch")
     rows = sorted((r.batch, r.f, r.line_no, r.value) for r in got.collect())
     assert rows == [
         (0, "b.txt", 1, "a b a"), (0, "b.txt", 2, "b  c "),
@@ -57,12 +56,27 @@ def test_word_counts_restart_per_batch(spark):
     assert rows == {(0, "a", 2), (0, "b", 2), (0, "c\r", 1), (0, "", 1), (1, "a", 1), (1, "A", 1), (1, "", 2)}
 
 
+def test_lines_of_a_file_that_several_tasks_read_are_numbered(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    lines = [f"{i} " + "x" * (i % 97) for i in range(20_000)]
+    drop(folder, "large.txt", lines, time.time())
+    drop(folder, "small.txt", ["a", "b"], time.time() + 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    session.conf.set("spark.sql.files.openCostInBytes", "1k")
+    start_line_capture(line_stream(session, str(folder)), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert session.read.parquet(str(tmp_path / "out")).where("batch = 0").select("block").distinct().count() > 5
+    got = captured_lines(session, str(tmp_path / "out")).orderBy("batch", "line_no").collect()
+    assert [(r.line_no, r.value) for r in got] == [*enumerate(lines, 1), (1, "a"), (2, "b")]
+
+
 def test_a_file_dated_long_before_the_last_batch_is_read(spark, tmp_path):
     folder, out, now = tmp_path / "in", str(tmp_path / "out"), time.time()
     folder.mkdir()
 
     def run():
-        lines = file_lines(file_stream(spark, str(folder)))
+        lines = line_stream(spark, str(folder))
         query = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "ckpt")).format("parquet").start(out)
         query.awaitTermination()
 
@@ -87,3 +101,14 @@ def test_listening_totals_count_lines_sent_again_once(spark, tmp_path):
     assert arrive(("f", 1, "7 3 2"), ("f", 2, "7 30 4"), ("f", 1, "7 3 2"), ("f", 3, "bad")) == [(7, 30, 6, 2)]
     assert arrive(("f", 2, "7 30 4"), ("g", 2, "7 5 0"), ("f", 3, "bad")) == [(7, 5, 0, 1), (7, 30, 6, 2)]
     assert [r.line for r in spark.read.parquet(f"{out}/rejected").collect()] == ["bad"]
+
+
+def test_merged_listening_totals_equal_the_sum_of_all_batches(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "totals")
+    schema = "file_name string, line_no long, line string"
+    aliases = spark.createDataFrame([], "alias_id int, canonical_id int")
+    spark.createDataFrame([("f", i, f"{i % 3} 5 {i}") for i in range(21)], schema).repartition(7).write.parquet(folder)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    start_listening_totals(lines, aliases, out, f"{out}/progress", merge_every=3).awaitTermination()
+    assert spark.read.parquet(f"{out}/added").where("merged").select("batch").distinct().count() == 2
+    assert sorted(map(tuple, listening_totals(spark, out).collect())) == [(0, 5, 63, 7), (1, 5, 70, 7), (2, 5, 77, 7)]
