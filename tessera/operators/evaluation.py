@@ -6,6 +6,10 @@ factor model, a fixed rule) can be plugged in and compared on the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +73,51 @@ def mean_auc(per_user: DataFrame) -> DataFrame:
     return per_user.agg(F.avg("auc").alias("mean_auc"), F.count("*").cast("bigint").alias("users"))
 
 
+def mean_auc_interval(per_user: DataFrame, draws: int = 2000, seed: int = 42, level: float = 0.95) -> DataFrame:
+    """``users``, ``mean_auc`` and the ``low`` and ``high`` end of its bootstrap interval.
+
+    Each of ``draws`` resamples gives every user a Poisson weight of mean 1, the
+    number of times that a user is drawn among very many.  The weights come from
+    a hash of the user, the draw and ``seed``, and sums are whole numbers, so row
+    order and partitions change nothing.  One pass makes all resamples; a task
+    hands on one row for each.
+    """
+    exact = F.sum(F.col("auc").cast("decimal(28,18)")).cast("double") / F.count("*")
+    whole = per_user.agg(F.count("*").alias("users"), F.when(F.count("*") > 0, exact).alias("mean_auc")).first()
+    mean = whole["mean_auc"] or 0.0
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, total = np.zeros(draws, np.int64), np.zeros(draws, np.int64)
+        for batch in batches:
+            keys, off = batch.column("key").to_numpy().view(np.uint64), batch.column("off").to_numpy()
+            for i in range(0, len(keys), 512):
+                drawn = _poisson(keys[i : i + 512], draws)
+                weight += drawn.sum(axis=0)
+                total += off[i : i + 512] @ drawn
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(draws)), pa.array(weight), pa.array(total)], ["draw", "weight", "total"])
+
+    off = F.round((F.col("auc") - mean) * _FIXED_POINT).cast("bigint").alias("off")
+    sums = per_user.select(F.xxhash64(F.lit(seed), "user_id").alias("key"), off).mapInArrow(resample, "draw bigint, weight bigint, total bigint")
+    # With very few users a draw may take none; it has no mean.
+    means = sums.groupBy("draw").agg((F.try_divide(F.sum("total"), F.sum("weight")) / _FIXED_POINT + mean).alias("mean"))
+    ends = means.agg(F.percentile("mean", F.lit(0.5 - level / 2)).alias("low"), F.percentile("mean", F.lit(0.5 + level / 2)).alias("high"))
+    return ends.select(F.lit(whole["users"]).cast("bigint").alias("users"), F.lit(whole["mean_auc"]).cast("double").alias("mean_auc"), "low", "high")
+
+
+# Differences of an AUC from the mean are summed in these steps.
+_FIXED_POINT = 1 << 30
+# Chances of at most 0, 1, 2, ... events where one is expected.
+_POISSON = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 18)]))
+
+
+def _poisson(keys: np.ndarray, draws: int) -> np.ndarray:
+    """A Poisson number of mean 1 for each key and draw, the same on every machine."""
+    x = keys[:, None] + np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the finishing steps of SplitMix64
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return np.searchsorted(_POISSON, ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53, "right")
+
+
 def catalogue_user_auc(
     positives: DataFrame,
     item_scores: DataFrame,

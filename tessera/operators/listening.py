@@ -254,6 +254,50 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+def alias_candidates(artists: DataFrame, popularity: DataFrame, min_length: int = 6) -> DataFrame:
+    """``artist_id``, ``canonical_id`` and the ``plays`` of both, for artists that look like misspelt copies of a more played one.
+
+    Two artists are alike when one character more, less or other turns a name
+    of one into a name of the other.  Case doesn't matter, white space and
+    control characters inside a name count as one space, and names shorter than
+    ``min_length`` are left out.  The canonical artist is the alike one with most
+    plays, then the smallest id.
+
+    Every name is keyed by its text and by what it becomes without each of its
+    characters.  Names under one key are alike by the way they got there, and
+    only the most played artist of each can be a canonical one.  So keys are
+    aggregated and never joined pair by pair, however many artists share a name.
+    """
+    name = F.lower(F.regexp_replace("name", r"[\x00-\x20]+", " "))
+    plays = popularity.select("artist_id", F.col("total_plays").alias("plays"))
+    known = artists.select("artist_id", name.alias("name")).distinct().where(F.length("name") >= min_length)
+    known = known.join(plays, "artist_id", "left").select(
+        "artist_id", "name", F.struct(F.coalesce("plays", F.lit(0)).alias("plays"), (-F.col("artist_id").cast("bigint")).alias("minus_id")).alias("rank")
+    ).checkpoint()
+
+    # Two hashes of a text make its key. A text that lost a character meets whole names, which are one shorter,
+    # and texts that lost one at the same place.
+    cut = "concat(left(name, i - 1), substring(name, i + 1))"
+    keys = f"""concat(
+        array(struct(xxhash64(name) AS a, xxhash64(1, name) AS b, 0 AS place, true AS whole)),
+        flatten(transform(sequence(1, length(name)), i -> array(
+            struct(xxhash64({cut}) AS a, xxhash64(1, {cut}) AS b, 0 AS place, false AS whole),
+            struct(xxhash64({cut}) AS a, xxhash64(1, {cut}) AS b, i AS place, true AS whole)))))"""
+    names = known.groupBy("name").agg(F.max("rank").alias("rank"))
+    keyed = names.select("name", "rank", F.inline(F.expr(keys)))
+    best = keyed.groupBy("a", "b", "place").agg(
+        F.max(F.when(F.col("whole"), F.col("rank"))).alias("whole_best"), F.max("rank").alias("any_best"), F.count("*").alias("n")
+    )
+    found = keyed.drop("rank").join(best.where("n > 1").drop("n"), ["a", "b", "place"])
+    found = found.groupBy("name").agg(F.max(F.when(F.col("whole"), F.col("any_best")).otherwise(F.col("whole_best"))).alias("best"))
+    # Artists that share a name need no key.
+    found = found.unionByName(names.withColumnRenamed("rank", "best"))
+    target = known.join(found, "name").groupBy("artist_id", "rank").agg(F.max("best").alias("best")).where("best > rank")
+    return target.select(
+        "artist_id", (-F.col("best.minus_id")).cast("int").alias("canonical_id"), F.col("rank.plays").alias("plays"), F.col("best.plays").alias("canonical_plays")
+    )
+
+
 def busiest_user(plays: DataFrame) -> DataFrame:
     """One-row frame with the user having the most rows (smallest id on ties)."""
     return (

@@ -175,6 +175,20 @@ def skewed_user_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return EV.user_auc(scored.where("held_out"), scored.where("NOT held_out"))
 
 
+def auc_confidence(spark: SparkSession, sf_dir: str, draws: int = 2000, seed: int = 42) -> DataFrame:
+    """The mean AUC of stored recommender scores over all users, with its 95% interval."""
+    per_user = run_folder(spark, "user-auc")
+    skewed_user_auc(spark, sf_dir).write.parquet(per_user)
+    return EV.mean_auc_interval(spark.read.parquet(per_user), draws, seed)
+
+
+def artist_alias_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalogue artists that no alias line names and whose name is one character off that of a more played artist."""
+    aliases = _aliases(spark, sf_dir)
+    names = artists(spark, sf_dir).join(aliases.select(F.col("alias_id").alias("artist_id")), "artist_id", "left_anti")
+    return LS.alias_candidates(names, LS.artist_popularity(_canonical(spark, sf_dir)))
+
+
 def alias_chain_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the chain of mappings of every alias ends, and its length."""
     return LS.resolve_alias_chains(LS.parse_alias_lines(_lines(spark, sf_dir, "alias_lines")))

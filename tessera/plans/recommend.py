@@ -13,6 +13,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import md5_bucket
 from tessera.operators import evaluation as EV
 from tessera.operators import listening as LS
 from tessera.operators import recommend as RC
@@ -97,6 +98,23 @@ def related_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return RC.related_items(model, 5)
 
 
+def fold_in_users(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """Top artists of users who joined after the model was fitted, from the saved model as it is.
+
+    One user in ten, by a hash of the id, counts as new: the fit sees none of
+    their plays, and their training plays give their factors.
+    """
+    new = md5_bucket(SEED, [F.col("user_id")]) >= 90
+    plays, train, _ = PL._split(spark, sf_dir)
+    _, _, reg, alpha = BUILD_SETTINGS
+    folder = run_folder(spark, "fold-in-model")
+    RC.save(RC.fit(plays.where(~new), _estimator(BUILD_SETTINGS)), folder)
+    artists = RC.load(spark, folder).itemFactors
+    RC.fold_in_users(artists, train.where(new), reg, alpha).write.parquet(f"{folder}-new-users")
+    top = RC.top_products(spark.read.parquet(f"{folder}-new-users"), artists, n)
+    return top.select(F.col("id").alias("user_id"), "rank", F.col("other_id").alias("artist_id"), F.col("product").cast("float").alias("score"))
+
+
 def als_model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the fitted model, load it in a new session and compare the busiest user's top five."""
     plays = PL.stored_plays(spark, sf_dir)

@@ -62,6 +62,22 @@ def test_related_items_equal_brute_force(model, block_rows):
         assert np.allclose([r.similarity for r in got[item]], np.sort(cosine[i])[::-1][:5], atol=1e-6)
 
 
+def test_folding_in_a_fitted_user_gives_the_fitted_factors(plays, model):
+    fitted = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    solved = {r.id: np.array(r.features) for r in RC.fold_in_users(model.itemFactors, plays, reg=0.01, alpha=1.0).collect()}
+    assert solved.keys() == fitted.keys()
+    assert all(np.linalg.norm(solved[u] - fitted[u]) <= 0.01 * np.linalg.norm(fitted[u]) + 1e-6 for u in fitted)
+
+
+def test_new_users_get_artists_that_they_play(spark, sf001):
+    top = recommend.fold_in_users(spark, sf001)
+    held_out = listening.split_plays(spark, sf001).where("split = 'test'").select("user_id", "artist_id").distinct()
+    lists = top.groupBy("user_id").agg(F.count_distinct("artist_id").alias("n"), F.max("rank").alias("last")).collect()
+    assert lists and all(r.n == r["last"] == 5 for r in lists)
+    listed = top.join(held_out.select("user_id").distinct(), "user_id")
+    assert listed.join(held_out, ["user_id", "artist_id"]).count() >= 0.3 * listed.count()
+
+
 def test_unknown_user_gets_no_rows(spark, model):
     nobody = spark.createDataFrame([(-42,)], "user_id int")
     assert RC.top_items(model, nobody, 5).count() == 0
