@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import run_folder
+from tessera.session import freed_shuffles, run_folder
 
 # Lines of fewer words count as copies only when equal; from here on one changed word leaves four fifths of a line.
 MIN_WORDS = 5
 # A longer line may differ from its copy in one word for each so many of the shorter line's words.
 WORDS_PER_CHANGE = 10
 
-# Word n-grams that long lines are compared by, and how many of the most common ones are put last.
+# Word n-grams that long lines are compared by, and how many of the most common ones, and of words, are put last.
 _GRAM_WORDS = 3
-_COMMON_GRAMS = 10_000
+_COMMON = 10_000
 _SAMPLE = 0.01
+# Lines that share an n-gram are compared if there are no more of them; among more, lines must share a rare word too.
+_CROWD = 50
 
 
 def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -37,17 +39,19 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = _lines(docs).selectExpr("doc_id", "line_no", "line", "xxhash64(line) AS h1", "xxhash64(1, line) AS h2")
 
-    counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
-    halves = _half_keys(counted.withColumn("grams", _rare_grams(_common_grams(docs), min_words)))
-    firsts = halves.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams"))
-    )
-    firsts.withColumns({k: F.when(F.col("n") >= min_words, F.col(k)) for k in _HALVES if k != "n"}).write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts")
-
-    near = _near_lines(docs, firsts, folder).withColumnsRenamed({"first": "near_first"})
-    known = firsts.select("h1", "h2", "first", "copies").join(near, F.col("first") == F.col("near_first"), "left")
-    known = known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed")
+    with freed_shuffles(spark):
+        counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
+        halves = _half_keys(counted.withColumns(_rare_parts(docs, min_words)))
+        firsts = halves.groupBy("h1", "h2").agg(
+            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams", "words"))
+        )
+        firsts.withColumns({k: F.when(F.col("n") >= min_words, F.col(k)) for k in _HALVES if k != "n"}).write.parquet(f"{folder}/firsts")
+        firsts = spark.read.parquet(f"{folder}/firsts")
+
+        near = _near_lines(docs, firsts, folder).withColumnsRenamed({"first": "near_first"})
+        known = firsts.select("h1", "h2", "first", "copies").join(near, F.col("first") == F.col("near_first"), "left")
+        known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed").write.parquet(f"{folder}/known")
+    known = spark.read.parquet(f"{folder}/known")
     here = F.struct("doc_id", "line_no")
     dropped = lines.drop("line").join(known, ["h1", "h2"]).where((here != F.col("first")) | F.col("kept").isNotNull())
     kept = F.coalesce("kept", "first")
@@ -59,10 +63,12 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def drop_duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the lines that :func:`duplicate_lines` names cut out of ``text``; all columns and rows stay."""
     drops = duplicate_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("drops"))
-    drops = drops.select(F.col("doc_id").alias("_drop_doc_id"), F.col("drops").alias("_drops"))
-    cut = F.expr("array_join(filter(split(text, '\\n', -1), (line, i) -> NOT array_contains(_drops, i)), '\\n')")
-    joined = docs.join(drops, F.col("doc_id") == F.col("_drop_doc_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_drops").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    # The other columns travel in a struct, where their names meet no others.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.col("text").alias("whole"))
+    cut = F.expr("array_join(filter(split(whole, '\\n', -1), (line, i) -> NOT array_contains(drops, i)), '\\n')")
+    text = F.when(F.col("drops").isNull(), F.col("whole")).otherwise(cut)
+    joined = rows.join(drops, F.col("id") == F.col("doc_id"), "left")
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _lines(docs: DataFrame, *more: str) -> DataFrame:
@@ -85,44 +91,48 @@ def _half_keys(lines: DataFrame) -> DataFrame:
     return lines.withColumns(fronts | backs).drop("line")
 
 
-def _grams(line: str) -> str:
-    n = _GRAM_WORDS
+def _grams(line: str, n: int) -> str:
     gram = ", ".join(f"w[i + {k}]" for k in range(n))
     return f"transform(array(split({line}, ' ')), w -> transform(sequence(0, size(w) - {n}), i -> xxhash64({gram})))[0]"
 
 
-def _common_grams(docs: DataFrame) -> list[int]:
-    """The most common n-grams of a sample.  They only order the n-grams of a line, so results do not depend on them."""
-    lines = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
-    counts = lines.select("line").distinct().select(F.explode(F.array_distinct(F.expr(_grams("line")))).alias("gram")).groupBy("gram").count()
-    return [r["gram"] for r in counts.where("count >= 5").orderBy(F.desc("count"), "gram").limit(_COMMON_GRAMS).collect()]
+def _rare_parts(docs: DataFrame, min_words: int) -> dict:
+    """``grams`` and ``words``: as many of a long line's n-grams and words, the common ones last, as any close line must share one of.
 
+    A changed word breaks at most ``n`` n-grams.  So if d words may differ, at
+    most ``n * d`` n-grams of either line are missing from the other, and the
+    first ``n * d + 1`` of both, in one order for all lines, have one in common.
+    """
+    long = F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE)
+    high, low = F.lit((1 << 63) - 1), F.expr("(-9223372036854775807L - 1L)")
+    parts = {}
+    for name, n in (("grams", _GRAM_WORDS), ("words", 1)):
+        common = _common(docs, n)
+        order = F.transform(F.array_distinct(F.expr(_grams("line", n))), lambda g: F.when(g.isin(common), g.bitwiseAND(high)).otherwise(g.bitwiseOR(low)))
+        parts[name] = F.when(long, F.slice(F.sort_array(order), 1, F.expr(f"int({n} * (n div {WORDS_PER_CHANGE}) + 1)")))
+    return parts
 
-def _rare_grams(common: list[int], min_words: int):
-    """As many of a line's n-grams, the common ones last, as any line close enough must share one of.
 
-    A changed word breaks at most ``_GRAM_WORDS`` n-grams.  So if d words may
-    differ, at most ``_GRAM_WORDS * d`` n-grams of either line are missing from
-    the other, and the first ``_GRAM_WORDS * d + 1`` of both, in one order for
-    all lines, have one in common.
-    """
-    high, low = (1 << 63) - 1, "(-9223372036854775807L - 1L)"
-    order = F.transform(
-        F.array_distinct(F.expr(_grams("line"))), lambda g: F.when(g.isin(common), g.bitwiseAND(F.lit(high))).otherwise(g.bitwiseOR(F.expr(low)))
-    )
-    first = F.slice(F.sort_array(order), 1, F.expr(f"int({_GRAM_WORDS} * (n div {WORDS_PER_CHANGE}) + 1)"))
-    return F.when(F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE), first)
+def _common(docs: DataFrame, n: int) -> list[int]:
+    """The most common n-grams of a sample.  They only order the n-grams of a line, so results do not depend on them."""
+    lines = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
+    counts = lines.select("line").distinct().select(F.explode(F.array_distinct(F.expr(_grams("line", n)))).alias("gram")).groupBy("gram").count()
+    return [r["gram"] for r in counts.where("count >= 5").orderBy(F.desc("count"), "gram").limit(_COMMON).collect()]
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
-    keys = firsts.select("first", "n", F.explode("grams").alias("gram")).repartition("gram")
-    twice = keys.groupBy("gram").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("gram")
-    keys.join(twice, "gram", "left_semi").write.parquet(f"{folder}/grams")
+    keys = firsts.select("first", "n", F.explode("grams").alias("gram"))
+    shared = keys.groupBy("gram").agg(F.count("*").alias("lines")).where("lines > 1")
+    keys.join(shared, "gram").write.parquet(f"{folder}/grams")
     keys = docs.sparkSession.read.parquet(f"{folder}/grams")
-    earlier = keys.select("gram", F.col("first").alias("kept"), F.col("n").alias("kept_n"))
+    # Lines made from one template share its n-grams, but only close ones share one of their rarest words as well.
+    crowds = keys.where(f"lines > {_CROWD}").drop("lines").join(firsts.select("first", "words"), "first")
+    crowds = crowds.select("first", "n", "gram", F.explode("words").alias("word"))
+    keys = keys.where(f"lines <= {_CROWD}").select("first", "n", "gram", F.lit(0).cast("long").alias("word")).union(crowds)
+    earlier = keys.select("gram", "word", F.col("first").alias("kept"), F.col("n").alias("kept_n"))
     close = F.expr(f"kept < first AND abs(n - kept_n) <= least(n, kept_n) div {WORDS_PER_CHANGE}")
-    keys.join(earlier, "gram").where(close).select("first", "kept").distinct().write.parquet(f"{folder}/pairs")
+    keys.join(earlier, ["gram", "word"]).where(close).select("first", "kept").distinct().write.parquet(f"{folder}/pairs")
     far_pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
 
     # Lines that share no half with another line have no partner one word apart; few are left after this.
@@ -188,14 +198,17 @@ def _one_word_apart(a: str, b: str):
 def _words_apart(a: str, b: str):
     """The word edit distance of two long lines, or -1 if it is above what their length allows.
 
-    Every word becomes one character, numbered by its place among the words of
-    both lines, so the edit distance of the characters is that of the words.
+    Every different word of the two lines becomes one character, so the edit
+    distance of the characters is that of the words.  The words are dealt into
+    buckets by their hash, of 64 on average and 128 at most; a word's bucket and its
+    place there make its number, which is quick to find in lines of any length.
     """
-    a, b = f"split({a}, ' ')", f"split({b}, ' ')"
-    point = "(array_position(d, w) + 65535)"
-    utf8 = " + ".join(f"shiftleft(shiftright({point}, {6 * k}) & 63, {8 * k})" for k in range(4))
-    coded = "array_join(transform({0}, w -> cast(unhex(hex(4034953344 + " + utf8 + ")) AS string)), '')"
+    bucket = "int(pmod(xxhash64({0}), size(buckets)))"
+    number = f"({bucket.format('w')} * 8192 + array_position(buckets[{bucket.format('w')}], w) + 65535)"
+    utf8 = " + ".join(f"shiftleft(shiftright(p, {6 * k}) & 63, {8 * k})" for k in range(4))
+    coded = f"array_join(transform(transform({{0}}, w -> {number}), p -> cast(unhex(hex(4034953344 + {utf8})) AS string)), '')"
+    dealt = f"transform(sequence(0, least(127, size(d) div 64)), k -> filter(d, x -> pmod(xxhash64(x), least(128, size(d) div 64 + 1)) = k))"
     return F.expr(
-        f"transform(array(array_distinct(concat({a}, {b}))), d -> levenshtein({coded.format(a)}, {coded.format(b)},"
-        f" int(least(size({a}), size({b})) div {WORDS_PER_CHANGE})))[0]"
+        f"transform(array(struct(split({a}, ' ') AS a, split({b}, ' ') AS b)), s -> transform(transform(array(array_distinct(concat(s.a, s.b))), d -> {dealt}),"
+        f" buckets -> levenshtein({coded.format('s.a')}, {coded.format('s.b')}, int(least(size(s.a), size(s.b)) div {WORDS_PER_CHANGE})))[0])[0]"
     )

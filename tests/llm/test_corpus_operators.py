@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.decontamination import contaminated_documents
 from tessera.llm.language import predict_languages
 from tessera.llm.licenses import NOTICES, license_notices
+from tessera.llm import line_dedup
 from tessera.llm.line_dedup import drop_duplicate_lines, duplicate_lines
 from tessera.llm.near_duplicates import close_pairs, near_duplicate_groups, simhash
 from tessera.llm.pieces import decode_documents, encode_documents
@@ -25,6 +26,7 @@ from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import balanced_shards
 from tessera.llm.token_counts import token_counts
 from tessera.llm.toxicity import toxicity_scores
+from tessera.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " ", "a ", " a", "  a   b ", "\n\t\r\n", "A b\nA b\n\nA b", "é漢字🎉 <s> 1", "x" * 5000, "go " * 3000, "a b c", "a b c"]
@@ -131,6 +133,28 @@ def test_long_lines_may_differ_in_one_word_of_ten(spark):
     assert got == want
 
 
+def test_lines_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    # Made-up lines of 24 words that share the first 20; some of them differ in one or two of the others only.
+    pick = random.Random(17)
+    template = " ".join(f"same{i}" for i in range(20))
+    ends = [[f"end{pick.randrange(10**6)}" for _ in range(4)] for _ in range(4000)]
+    near = {i: 40 * pick.randrange(i // 40) + 1 for i in range(100, 4000, 40)}
+    for i, k in near.items():
+        ends[i] = [*ends[k][:2], f"new{i}", *ends[k][3:]]
+    folders = []
+    monkeypatch.setattr(line_dedup, "run_folder", lambda *a: folders.append(run_folder(*a)) or folders[-1])
+    got = {r.doc_id: (r.kept_doc_id, r.changed_words) for r in duplicate_lines(frame(spark, [f"{template} {' '.join(e)}" for e in ends])).collect()}
+    assert {i: got.get(i, (None,))[0] for i in near} == near and len(got) == len(near)
+    assert spark.read.parquet(f"{folders[0]}/pairs").count() < 2 * len(ends)
+
+
+def test_very_long_lines_are_compared(spark):
+    words = [f"word{i}" for i in range(16_000)]
+    edited = [*words[:500], "new", *words[501:9000], *words[9001:]]
+    rows = duplicate_lines(frame(spark, [" ".join(words), " ".join(edited), " ".join(reversed(words))])).collect()
+    assert [(r.doc_id, r.kept_doc_id, r.changed_words) for r in rows] == [(1, 0, 2)]
+
+
 def test_simhash_follows_its_definition():
     def plain(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -309,13 +333,27 @@ def test_stages_decide_on_rows_whose_ids_are_missing_or_repeat(spark, tiny):
     item = spark.read.parquet(f"{tiny}/benchmark.parquet").where("length(text) > 120").first().text
     leak = " ".join(f"leaf{i}" for i in range(40)) + "\n" + item
     rows = [(1, good, 0), (1, good, 0), (None, "too short", 0), (None, leak, 0), (None, other, 0), (2, other, 0)]
-    docs = pipeline.keep_good_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), tiny).localCheckpoint()
+    docs = pipeline.keep_good_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), tiny).checkpoint()
     assert sorted(r.text for r in docs.collect()) == sorted([good, good, leak, other, other])
     assert sorted(r.text for r in pipeline.drop_repeated_lines(spark, docs, tiny).collect()) == sorted(["", "", good, leak, other])
     assert sorted(r.text for r in pipeline.keep_one_of_near_duplicates(spark, docs, tiny).collect()) == sorted([good, leak, other])
     assert sorted(r.text for r in pipeline.drop_benchmark_leaks(spark, docs, tiny).collect()) == sorted([good, good, other, other])
 
 
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, tiny, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["_id", "_row", "_drops", "row_key", "own_id", "drops", "row", "id", "key"]
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").limit(50).withColumns({c: F.lit(f"own {c}") for c in names})
+    for n in (50, 0):
+        left = docs.limit(n)
+        for number, (_, stage) in enumerate(pipeline.STAGES):
+            stage(spark, left, tiny).write.parquet(f"{tmp_path}/{n}/{number}")
+            left = spark.read.parquet(f"{tmp_path}/{n}/{number}")
+        assert set(docs.columns) - {"text"} <= set(left.columns)
+        assert (left.count() > 0) == (n > 0)
+        assert all(left.where(F.col(c) != f"own {c}").isEmpty() for c in names)
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, tiny):
     pipeline = pytest.importorskip("corpus_pipeline")
     done = pipeline.run(spark, tiny)
