@@ -264,6 +264,41 @@ def test_leaked_items_are_found_whole_and_edited(spark):
     assert contaminated_documents(frame(spark, texts), items.limit(0)).count() == 0
 
 
+def plain_alignment(item, text):
+    """The best local score of an item in a text: 1 for an equal word, a half off for any edit."""
+    row, best = [0.0] * (len(text) + 1), 0.0
+    for word in item:
+        new = [0.0]
+        for j, other in enumerate(text, 1):
+            new.append(max(0, row[j - 1] + (1 if word == other else -0.5), row[j] - 0.5, new[-1] - 0.5))
+        row, best = new, max(best, *new)
+    return best / len(item)
+
+
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    pick = random.Random(21)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [pick.choices(vocabulary, k=n) for n in (3, 4, 5, 6, 8, 11, 15, 20, 27) for _ in range(4)]
+    texts = []
+    for i in range(300):
+        copy = list(pick.choice(items))
+        for _ in range(pick.randint(0, len(copy) // 2 + 1)):
+            at = pick.randrange(len(copy) + 1)
+            copy[at : at + pick.randint(0, 1)] = pick.choice([[], ["new"], [pick.choice(vocabulary)]])
+        texts.append(pick.choices(vocabulary, k=pick.randint(0, 15)) + copy + ["after"] * pick.randint(0, 15))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    want = {(i, k): s for i, text in enumerate(texts) for k, item in enumerate(items) if (s := plain_alignment(item, text)) >= 0.6 - 1e-9}
+    got = {(r.doc_id, r.item_id): r.score for r in contaminated_documents(frame(spark, map(" ".join, texts)), benchmark).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_leaked_items_are_found_with_a_word_added_after_every_second(spark, tiny):
+    benchmark = spark.read.parquet(f"{tiny}/benchmark.parquet")
+    edited = F.regexp_replace("text", r"(\w+\W+\w+)\b", "$1 added")
+    rows = contaminated_documents(benchmark.select(F.col("item_id").alias("doc_id"), edited.alias("text")), benchmark)
+    assert rows.where("doc_id = item_id").count() == benchmark.count()
+
+
 @pytest.mark.parametrize("every", [4, 5, 6])
 def test_leaked_items_are_found_with_every_nth_word_changed(spark, every):
     items = [[f"item{i}word{k}" for k in range(15 + i)] for i in range(40)]
