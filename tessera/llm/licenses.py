@@ -127,14 +127,15 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, m
 
     Texts and notices are lower-cased and reduced to words of letters and
     digits; words count from 0.  A passage anywhere in the text matches a notice
-    if their word bigrams have a Dice coefficient of ``min_dice`` or more.  Of
+    if their word bigrams have a Dice coefficient of ``min_dice`` or more.  It
+    begins with the notice's first bigram, or after one that the notice lacks.  Of
     overlapping matches the one stays that explains most: the bigrams that
     passage and notice share, less those that only one of them has.  Null and empty texts match nothing.  Repeated documents repeat
     their rows.
     """
     words = TextBytes.of(pa.array([n for _, n in notices]), lower=True).words(IS_GAP)
     grams, at = windows(words.hashes, words, 2)
-    templates = [np.sort(grams[words.text_of[at] == i]) for i in range(len(notices))]
+    templates = [grams[words.text_of[at] == i] for i in range(len(notices))]
     names = [name for name, _ in notices]
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[bucket(grams, _FILTER_BITS)] = True
@@ -164,31 +165,39 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, m
 
 
 def _passages(template: np.ndarray, grams: np.ndarray, at: np.ndarray, text: np.ndarray, min_dice: float) -> Iterator[tuple[float, int, int]]:
-    """(dice, first word, last word) of the best passage from each place where the template's bigrams begin to gather.
+    """(dice, first word, last word) of the best passage from each place where one can begin.
+
+    It begins with the template's first bigram or after a bigram that the template
+    does not have: from anywhere else, starting one word earlier is better, unless
+    the bigram there is one too many.
 
     With b bigrams in the template, a passage of n can reach the coefficient d
     only if n lies between b * d / (2 - d) and b * (2 - d) / d.
     """
-    size = len(template)
+    size, opening, template = len(template), template[:1], np.sort(template)
     least, most = size * min_dice / (2 - min_dice), size * (2 - min_dice) / min_dice
     hit = np.isin(grams, template)
     grams, at, text = grams[hit], at[hit], text[hit]
-    need = int(np.ceil(least)) - 1
+    need = int(np.ceil(least - 1e-9)) - 1
     if not size or len(at) <= need:
         return
     # Places from which enough bigrams of the template follow within the longest passage.
     ahead = np.arange(len(at) - need)
-    start = ahead[(text[ahead] == text[ahead + need]) & (at[ahead + need] - at[ahead] < most)]
+    begins = (np.diff(at, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0) | (grams == opening)
+    start = ahead[begins[ahead] & (text[ahead] == text[ahead + need]) & (at[ahead + need] - at[ahead] < most)]
     for i in start.tolist():
-        ends = np.arange(i + need, np.searchsorted(at, at[i] + most))
-        ends = ends[text[ends] == text[i]]
-        rough = 2 * np.minimum(ends - i + 1, size) / (at[ends] - at[i] + 1 + size)
-        j = int(ends[rough.argmax()])
-        found, n = np.unique(grams[i : j + 1], return_counts=True)
-        shared = np.minimum(n, np.searchsorted(template, found, "right") - np.searchsorted(template, found)).sum()
-        dice = 2 * shared / (at[j] - at[i] + 1 + size)
-        if dice >= min_dice:
-            yield float(dice), int(at[i]), int(at[j]) + 1
+        end = min(int(np.searchsorted(at, at[i] + most)), int(np.searchsorted(text, text[i], "right")))
+        here = grams[i:end]
+        # A bigram counts as often as the template has it; its earlier places in the passage tell which one this is.
+        order = np.argsort(here, kind="stable")
+        place = np.empty(len(here), np.int64)
+        place[order] = np.arange(len(here)) - np.searchsorted(here[order], here[order])
+        shared = np.cumsum(place < np.searchsorted(template, here, "right") - np.searchsorted(template, here))
+        both = at[i:end] - at[i] + 1 + size
+        dice = 2 * shared / both
+        j = int(np.where(dice >= min_dice, 3 * shared - both, -np.inf).argmax())
+        if dice[j] >= min_dice:
+            yield float(dice[j]), int(at[i]), int(at[i + j]) + 1
 
 
 def _without_overlaps(matches: list[tuple], templates: list[np.ndarray]) -> list[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contaminated_documents
 from tessera.llm.language import predict_languages
-from tessera.llm.licenses import NOTICES, license_notices
+from tessera.llm.licenses import NOTICES, _full_texts, license_notices
 from tessera.llm import line_dedup
 from tessera.llm.line_dedup import drop_duplicate_lines, duplicate_lines
 from tessera.llm.near_duplicates import close_pairs, near_duplicate_groups, simhash
@@ -314,6 +314,47 @@ def test_license_notices_are_found_inside_texts(spark):
     assert got == [(0, "Apache-2.0", 1.0, 5, 12), (1, "CC-BY-NC-4.0", 1.0, 0, 6)]
 
 
+def test_licenses_equal_a_look_at_every_passage(spark):
+    # Made-up notices and texts, some of them edited, repeated or next to each other.
+    pick = random.Random(23)
+    notices = [("A", "one two three four five six seven eight"), ("B", "one two three four nine ten eleven twelve thirteen"), ("C", "red green blue red green blue black")]
+    texts = []
+    for _ in range(200):
+        words = ["x"] * pick.randint(0, 4)
+        for _ in range(pick.randint(1, 2)):
+            copy = pick.choice(notices)[1].split()
+            if pick.random() < 0.4:
+                copy[pick.randrange(len(copy))] = "y"
+            words += copy + ["z"] * pick.randint(0, 3)
+        texts.append(" ".join(words))
+
+    pairs = lambda words: Counter(zip(words, words[1:]))
+    got = {}
+    for r in license_notices(frame(spark, texts), notices).collect():
+        got.setdefault(r.doc_id, []).append((r.license, round(r.dice, 9)))
+    for i, text in enumerate(texts):
+        words, best = text.split(), []
+        for name, notice in notices:
+            own, opening = pairs(notice.split()), tuple(notice.split()[:2])
+            for lo in range(len(words)):
+                if lo and tuple(words[lo - 1 : lo + 1]) in own and tuple(words[lo : lo + 2]) != opening:
+                    continue
+                for hi in range(lo + 2, len(words) + 1):
+                    there = pairs(words[lo:hi])
+                    both, all_pairs = (own & there).total(), own.total() + there.total()
+                    if 2 * both >= 0.8 * all_pairs:
+                        best.append((3 * both - all_pairs, name, round(2 * both / all_pairs, 9)))
+        # The passage that explains most is always among those found, and nothing is found where no passage matches.
+        assert bool(best) == (i in got)
+        assert not best or any((name, dice) in got[i] for explained, name, dice in best if explained == max(best)[0])
+
+
+def test_full_license_texts_are_found_quickly(spark):
+    text = dict(_full_texts())["GPL-3.0"]
+    rows = license_notices(frame(spark, [f"Some prose. {text}"] * 50)).where("last_word - first_word > 3000").collect()
+    assert len(rows) == 50 and {r.license for r in rows} == {"GPL-3.0"}
+
+
 def test_similar_licenses_are_told_apart(spark):
     gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     commons = "This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this license, visit http://creativecommons.org/licenses/{}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
