@@ -64,3 +64,14 @@ def freed_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder below the shared root that is removed when the block ends, for tables that only one job needs."""
+    folder = run_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
