@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import freed_shuffles, run_folder
+from tessera.session import freed_shuffles, run_folder, scratch_folder
 
 # Lines of fewer words count as copies only when equal; from here on one changed word leaves four fifths of a line.
 MIN_WORDS = 5
@@ -17,7 +17,7 @@ _GRAM_WORDS = 3
 _COMMON = 10_000
 _SAMPLE = 0.01
 # Lines that share an n-gram are compared if there are no more of them; among more, lines must share a rare word too.
-_CROWD = 50
+_CROWD = 256
 
 
 def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -35,11 +35,11 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines repeated at one position count once.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "line-dedup")
+    stored = run_folder(spark, "repeated-lines")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = _lines(docs).selectExpr("doc_id", "line_no", "line", "xxhash64(line) AS h1", "xxhash64(1, line) AS h2")
 
-    with freed_shuffles(spark):
+    with freed_shuffles(spark), scratch_folder(spark, "line-dedup") as folder:
         counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
         halves = _half_keys(counted.withColumns(_rare_parts(docs, min_words)))
         firsts = halves.groupBy("h1", "h2").agg(
@@ -50,8 +50,8 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
         near = _near_lines(docs, firsts, folder).withColumnsRenamed({"first": "near_first"})
         known = firsts.select("h1", "h2", "first", "copies").join(near, F.col("first") == F.col("near_first"), "left")
-        known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed").write.parquet(f"{folder}/known")
-    known = spark.read.parquet(f"{folder}/known")
+        known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed").write.parquet(stored)
+    known = spark.read.parquet(stored)
     here = F.struct("doc_id", "line_no")
     dropped = lines.drop("line").join(known, ["h1", "h2"]).where((here != F.col("first")) | F.col("kept").isNotNull())
     kept = F.coalesce("kept", "first")
@@ -122,7 +122,7 @@ def _common(docs: DataFrame, n: int) -> list[int]:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
-    keys = firsts.select("first", "n", F.explode("grams").alias("gram"))
+    keys = firsts.select("first", "n", F.explode("grams").alias("gram")).repartition("gram")
     shared = keys.groupBy("gram").agg(F.count("*").alias("lines")).where("lines > 1")
     keys.join(shared, "gram").write.parquet(f"{folder}/grams")
     keys = docs.sparkSession.read.parquet(f"{folder}/grams")

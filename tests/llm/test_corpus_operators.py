@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,7 @@ def test_lines_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     for i, k in near.items():
         ends[i] = [*ends[k][:2], f"new{i}", *ends[k][3:]]
     folders = []
-    monkeypatch.setattr(line_dedup, "run_folder", lambda *a: folders.append(run_folder(*a)) or folders[-1])
+    monkeypatch.setattr(line_dedup, "scratch_folder", lambda *a: nullcontext(folders.append(run_folder(*a)) or folders[-1]))
     got = {r.doc_id: (r.kept_doc_id, r.changed_words) for r in duplicate_lines(frame(spark, [f"{template} {' '.join(e)}" for e in ends])).collect()}
     assert {i: got.get(i, (None,))[0] for i in near} == near and len(got) == len(near)
     assert spark.read.parquet(f"{folders[0]}/pairs").count() < 2 * len(ends)
