@@ -145,21 +145,37 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     texts.select(F.struct("doc_id", "line_no").alias("first"), "line", "halved").distinct().write.parquet(f"{folder}/lines")
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
 
-    variants = _deletion_variants(lines.where("halved"))
+    # Every step is stored, so that its shuffle files are gone before the next one starts.
+    _deletion_variants(lines.where("halved")).write.parquet(f"{folder}/variants")
+    variants = docs.sparkSession.read.parquet(f"{folder}/variants")
     groups = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), F.col("first"))).alias("whole_line"), F.min(F.when(~F.col("whole"), F.col("first"))).alias("cut_line")
     )
     groups = groups.where("whole_line IS NULL OR cut_line IS NOT NULL")
     # A line cut at one place meets others cut there; cut at any place, it meets the line that is one word shorter.
     partner = F.when(F.col("pairs_with_whole"), F.col("whole_line")).otherwise(F.col("cut_line"))
-    pairs = variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct()
+    variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct().write.parquet(f"{folder}/neighbours")
+    pairs = docs.sparkSession.read.parquet(f"{folder}/neighbours")
 
     lines = lines.drop("halved")
     other = lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line"))
+    few_changes = F.expr("size(array_except(split(line, ' '), split(kept_line, ' '))) <= " f"size(split(line, ' ')) div {WORDS_PER_CHANGE}")
     one = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
-    more = far_pairs.join(lines, "first").join(other, "kept").select("first", "kept", _words_apart("line", "kept_line").alias("changed")).where("changed > 0")
-    best = one.union(more).groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best"))
-    return best.select("first", "best.kept", "best.changed")
+    one.write.parquet(f"{folder}/one")
+    one = docs.sparkSession.read.parquet(f"{folder}/one")
+    # The distance takes long to find, so lines that differ in too many words anyway get none.
+    apart = F.when(few_changes, _words_apart("line", "kept_line")).otherwise(-1).alias("changed")
+
+    def close(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.join(lines, "first").join(other, "kept").select("first", "kept", apart).where("changed > 0").write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    # A line that is close to its earliest candidate needs no other one. That settles most lines of large groups.
+    settled = close(far_pairs.groupBy("first").agg(F.min("kept").alias("kept")), "settled")
+    others = close(far_pairs.join(settled.select("first"), "first", "left_anti"), "others")
+    best = one.union(settled).union(others).groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best"))
+    best.select("first", "best.kept", "best.changed").write.parquet(f"{folder}/best")
+    return docs.sparkSession.read.parquet(f"{folder}/best")
 
 
 def _deletion_variants(lines: DataFrame) -> DataFrame:
