@@ -47,7 +47,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_score: flo
     for b in range(blocks):
         found = _matches(docs, items.where(number == b).toArrow(), items.schema["item_id"], min_score)
         found.write.parquet(f"{folder}/block={b}")
-    return spark.read.schema(found.schema).parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder).drop("block")
 
 
 @dataclass
