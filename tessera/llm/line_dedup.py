@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import freed_shuffles, run_folder, scratch_folder
@@ -16,6 +16,8 @@ WORDS_PER_CHANGE = 10
 _GRAM_WORDS = 3
 _COMMON = 10_000
 _SAMPLE = 0.01
+# The place of an n-gram that stands in its line more than once.
+_ANYWHERE = 0xFFFF
 # Lines that share an n-gram are compared if there are no more of them; among more, lines must share a rare word too.
 _CROWD = 256
 
@@ -41,9 +43,11 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     with freed_shuffles(spark), scratch_folder(spark, "line-dedup") as folder:
         counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
-        halves = _half_keys(counted.withColumns(_rare_parts(docs, min_words)))
+        long = F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE)
+        sample = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
+        halves = _half_keys(counted.withColumn("grams", F.when(long, _rarest(_GRAM_WORDS, _common(sample, _GRAM_WORDS)))))
         firsts = halves.groupBy("h1", "h2").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams", "words"))
+            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams"))
         )
         firsts.withColumns({k: F.when(F.col("n") >= min_words, F.col(k)) for k in _HALVES if k != "n"}).write.parquet(f"{folder}/firsts")
         firsts = spark.read.parquet(f"{folder}/firsts")
@@ -96,43 +100,66 @@ def _grams(line: str, n: int) -> str:
     return f"transform(array(split({line}, ' ')), w -> transform(sequence(0, size(w) - {n}), i -> xxhash64({gram})))[0]"
 
 
-def _rare_parts(docs: DataFrame, min_words: int) -> dict:
-    """``grams`` and ``words``: as many of a long line's n-grams and words, the common ones last, as any close line must share one of.
+def _changes(n: str) -> str:
+    return f"int({n} div {WORDS_PER_CHANGE})"
+
+
+def _rarest(n: int, common: list[int]) -> Column:
+    """As many of a line's word ``n``-grams, the common ones last, as any close line must share one of.
 
     A changed word breaks at most ``n`` n-grams.  So if d words may differ, at
     most ``n * d`` n-grams of either line are missing from the other, and the
     first ``n * d + 1`` of both, in one order for all lines, have one in common.
+    The low 16 bits of an entry are the n-gram's place in the line.
     """
-    long = F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE)
-    high, low = F.lit((1 << 63) - 1), F.expr("(-9223372036854775807L - 1L)")
-    parts = {}
-    for name, n in (("grams", _GRAM_WORDS), ("words", 1)):
-        common = _common(docs, n)
-        order = F.transform(F.array_distinct(F.expr(_grams("line", n))), lambda g: F.when(g.isin(common), g.bitwiseAND(high)).otherwise(g.bitwiseOR(low)))
-        parts[name] = F.when(long, F.slice(F.sort_array(order), 1, F.expr(f"int({n} * (n div {WORDS_PER_CHANGE}) + 1)")))
-    return parts
+    high, low, last = F.lit((1 << 63) - 1), F.expr("(-9223372036854775807L - 1L)"), F.lit(_ANYWHERE - 1)
+    order = F.transform(
+        F.expr(_grams("line", n)),
+        lambda g, i: F.when(g.isin(common), g.bitwiseAND(high)).otherwise(g.bitwiseOR(low)).bitwiseAND(F.lit(~_ANYWHERE)).bitwiseOR(F.least(i, last).cast("long")),
+    )
+    return F.slice(F.sort_array(order), 1, F.expr(f"{n} * {_changes('n')} + 1"))
+
 
+def _keys(entries: str, name: str) -> Column:
+    """One row for each n-gram of :func:`_rarest` as ``name`` and ``<name>_at``; one that repeats in its line may stand anywhere."""
+    same = "coalesce(shiftright(get({0}, i {1} 1), 16) = shiftright(g, 16), false)"
+    once = f"array_distinct(transform({entries}, (g, i) -> if({same.format(entries, '-')} OR {same.format(entries, '+')}, g | {_ANYWHERE}, g)))"
+    return F.expr(f"inline(transform({once}, g -> struct(shiftright(g, 16) AS {name}, int(g & {_ANYWHERE}) AS {name}_at)))")
 
-def _common(docs: DataFrame, n: int) -> list[int]:
+
+def _common(lines: DataFrame, n: int) -> list[int]:
     """The most common n-grams of a sample.  They only order the n-grams of a line, so results do not depend on them."""
-    lines = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
     counts = lines.select("line").distinct().select(F.explode(F.array_distinct(F.expr(_grams("line", n)))).alias("gram")).groupBy("gram").count()
     return [r["gram"] for r in counts.where("count >= 5").orderBy(F.desc("count"), "gram").limit(_COMMON).collect()]
 
 
+def _chosen_lines(docs: DataFrame, chosen: DataFrame, mark: str) -> DataFrame:
+    """``first``, ``line`` and ``mark`` of the lines at the places ``first``."""
+    wanted = chosen.groupBy("first.doc_id").agg(F.map_from_entries(F.collect_list(F.struct("first.line_no", mark))).alias("wanted"))
+    texts = _lines(docs.join(wanted, "doc_id"), "wanted").withColumn(mark, F.expr("wanted[line_no]")).where(F.col(mark).isNotNull())
+    return texts.select(F.struct("doc_id", "line_no").alias("first"), "line", mark).distinct()
+
+
 def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
-    keys = firsts.select("first", "n", F.explode("grams").alias("gram")).repartition("gram")
+    keys = firsts.where("grams IS NOT NULL").select("first", "n", _keys("grams", "gram")).repartition("gram")
     shared = keys.groupBy("gram").agg(F.count("*").alias("lines")).where("lines > 1")
     keys.join(shared, "gram").write.parquet(f"{folder}/grams")
     keys = docs.sparkSession.read.parquet(f"{folder}/grams")
     # Lines made from one template share its n-grams, but only close ones share one of their rarest words as well.
-    crowds = keys.where(f"lines > {_CROWD}").drop("lines").join(firsts.select("first", "words"), "first")
-    crowds = crowds.select("first", "n", "gram", F.explode("words").alias("word"))
-    keys = keys.where(f"lines <= {_CROWD}").select("first", "n", "gram", F.lit(0).cast("long").alias("word")).union(crowds)
-    earlier = keys.select("gram", "word", F.col("first").alias("kept"), F.col("n").alias("kept_n"))
-    close = F.expr(f"kept < first AND abs(n - kept_n) <= least(n, kept_n) div {WORDS_PER_CHANGE}")
-    keys.join(earlier, ["gram", "word"]).where(close).select("first", "kept").distinct().write.parquet(f"{folder}/pairs")
+    crowds = keys.where(f"lines > {_CROWD}")
+    _chosen_lines(docs, crowds.groupBy("first").agg(F.first("n").alias("n")), "n").write.parquet(f"{folder}/crowds")
+    crowded = docs.sparkSession.read.parquet(f"{folder}/crowds")
+    words = crowded.withColumn("words", _rarest(1, _common(crowded.sample(_SAMPLE, seed=1), 1))).select("first", _keys("words", "word"))
+    keys = keys.where(f"lines <= {_CROWD}").withColumns({"word": F.lit(0).cast("long"), "word_at": F.lit(_ANYWHERE)}).drop("lines")
+    keys = keys.unionByName(crowds.drop("lines").join(words, "first"))
+    earlier = keys.select("gram", "word", *(F.col(c).alias(f"kept_{c}") for c in ("first", "n", "gram_at", "word_at")))
+    # A part that two close lines share has moved by no more words than may differ.
+    may_differ = _changes("least(n, kept_n)")
+    near = [f"({c} = {_ANYWHERE} OR kept_{c} = {_ANYWHERE} OR abs({c} - kept_{c}) <= {may_differ})" for c in ("gram_at", "word_at")]
+    close = F.expr(" AND ".join(["kept_first < first", f"abs(n - kept_n) <= {may_differ}", *near]))
+    pairs = keys.join(earlier, ["gram", "word"]).where(close).select("first", F.col("kept_first").alias("kept")).distinct()
+    pairs.write.parquet(f"{folder}/pairs")
     far_pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
 
     # Lines that share no half with another line have no partner one word apart; few are left after this.
@@ -140,9 +167,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     shared = keys.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
     halved = keys.join(shared, "half", "left_semi").select("first", F.lit(True).alias("halved"))
     maybe = halved.union(far_pairs.select(F.explode(F.array("first", "kept")), F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
-    wanted = maybe.groupBy("first.doc_id").agg(F.map_from_entries(F.collect_list(F.struct("first.line_no", "halved"))).alias("wanted"))
-    texts = _lines(docs.join(wanted, "doc_id"), "wanted").withColumn("halved", F.expr("wanted[line_no]")).where("halved IS NOT NULL")
-    texts.select(F.struct("doc_id", "line_no").alias("first"), "line", "halved").distinct().write.parquet(f"{folder}/lines")
+    _chosen_lines(docs, maybe, "halved").write.parquet(f"{folder}/lines")
     lines = docs.sparkSession.read.parquet(f"{folder}/lines")
 
     # Every step is stored, so that its shuffle files are gone before the next one starts.
