@@ -184,16 +184,17 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
 
     lines = lines.drop("halved")
     other = lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line"))
-    few_changes = F.expr("size(array_except(split(line, ' '), split(kept_line, ' '))) <= " f"size(split(line, ' ')) div {WORDS_PER_CHANGE}")
+    few_changes = F.expr(f"size(array_except(split(line, ' '), split(kept_line, ' '))) <= size(split(line, ' ')) div {WORDS_PER_CHANGE}")
     one = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
     one.write.parquet(f"{folder}/one")
     one = docs.sparkSession.read.parquet(f"{folder}/one")
     # The distance takes long to find, so lines that differ in too many words anyway get none.
-    apart = F.when(few_changes, _words_apart("line", "kept_line")).otherwise(-1).alias("changed")
+    apart = _words_apart("line", "kept_line").alias("changed")
 
     def close(pairs: DataFrame, name: str) -> DataFrame:
-        pairs.join(lines, "first").join(other, "kept").select("first", "kept", apart).where("changed > 0").write.parquet(f"{folder}/{name}")
-        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+        # A filter on the distance before it is stored would find it twice.
+        pairs.join(lines, "first").join(other, "kept").where(few_changes).select("first", "kept", apart).write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}").where("changed > 0")
 
     # A line that is close to its earliest candidate needs no other one. That settles most lines of large groups.
     settled = close(far_pairs.groupBy("first").agg(F.min("kept").alias("kept")), "settled")
