@@ -39,7 +39,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the documents that stand earlier in the corpus, whole or with one word changed."""
+    """Lines of the documents that stand earlier in the corpus, whole or with a few words changed."""
     return duplicate_lines(read_table(spark, folder, "documents"))
 
 

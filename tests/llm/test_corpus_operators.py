@@ -113,8 +113,10 @@ def test_duplicate_lines_against_all_pairs(spark):
 def test_long_lines_may_differ_in_one_word_of_ten(spark):
     pick = random.Random(13)
     lines = []
-    for n in (19, 20, 29, 40, 63):
-        base = [pick.choice("abcdefghijklmnopqrst") for _ in range(n)]
+    # With two or three different words, most parts of a line stand in it more than once.
+    many = "abcdefghijklmnopqrst"
+    for n, words in ((19, many), (20, many), (29, many), (40, many), (63, many), (34, "uv"), (57, "xyz")):
+        base = [pick.choice(words) for _ in range(n)]
         for edits in (0, 1, 2, 3, 4, 5, 7, 9):
             line = list(base)
             for k in range(edits):
