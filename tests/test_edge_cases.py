@@ -39,6 +39,13 @@ def test_repeated_chunks_count_once(spark):
     assert LS.parse_play_lines(df.unionByName(df)).count() == 2
 
 
+def test_longer_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(LS, "LINES_PER_TASK", 10)
+    df = lines_frame(spark, [f"{i} 2 3" for i in range(1000)])
+    once = LS.distinct_lines(df.unionByName(df))
+    assert once.rdd.getNumPartitions() == 201 and once.count() == 1000
+
+
 def test_artist_line_rules(spark):
     texts = ["1\t Ann ", "2\tA\tB", "5\t", "7", "x\tBob", "2147483648\tBig", " 3\tLead", "4,Comma", "6\t\tPad\t\r"]
     got = {(r.artist_id, r.name) for r in LS.parse_artist_lines(lines_frame(spark, texts)).collect()}
