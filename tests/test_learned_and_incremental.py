@@ -114,6 +114,15 @@ def test_alias_candidates_equal_a_comparison_of_all_names(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want) and want
 
 
+def test_alias_candidates_of_very_long_names(spark):
+    # Made-up names of 60,000 characters: their keys must not take up the square of that.
+    name = "".join(random.Random(5).choices("abcdef ", k=60_000)).strip()
+    names = [(1, name), (2, name[:30_000] + name[30_001:]), (3, name[:500] + "x" + name[501:]), (4, name[1:-1])]
+    artists = spark.createDataFrame([(i, " ".join(n.split())) for i, n in names], "artist_id int, name string")
+    got = LS.alias_candidates(artists, spark.createDataFrame([(1, 9)], "artist_id int, total_plays bigint"))
+    assert sorted(map(tuple, got.collect())) == [(2, 1, 0, 9), (3, 1, 0, 9)]
+
+
 def test_sessions_of_all_events(spark, tiny):
     check(streams.event_sessions(spark, tiny), duck(tiny), streams_sql.EVENT_SESSIONS_SQL)
 
