@@ -45,6 +45,10 @@ def test_top_items_equal_brute_force(spark, plays, model):
     assert len({r.artist_id for r in top}) == 5
 
 
+def test_blocks_grow_so_that_factors_are_copied_few_times():
+    assert [RC._blocks(n, 16384) for n in (0, 16383, 16384, 81920, 780_000, 1_200_000)] == [1, 1, 2, 6, 6, 10]
+
+
 @pytest.mark.parametrize("block_rows", [64, 100_000])
 def test_related_items_equal_brute_force(model, block_rows):
     rows = model.itemFactors.orderBy("id").limit(300)
