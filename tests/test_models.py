@@ -45,6 +45,12 @@ def test_top_items_equal_brute_force(spark, plays, model):
     assert len({r.artist_id for r in top}) == 5
 
 
+def test_tree_fits_get_no_more_tasks_than_cores_for_few_plots(spark):
+    plots = spark.range(5000).withColumnRenamed("id", "plot_id").repartition(200)
+    bounded = CV.bounded_plots(plots, 10_000)
+    assert bounded.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and bounded.count() == 5000
+
+
 def test_blocks_grow_so_that_factors_are_copied_few_times():
     assert [RC._blocks(n, 16384) for n in (0, 16383, 16384, 81920, 780_000, 1_200_000)] == [1, 1, 2, 6, 6, 10]
 
