@@ -142,66 +142,81 @@ def _chosen_lines(docs: DataFrame, chosen: DataFrame, mark: str) -> DataFrame:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
+    spark = docs.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        # Every step is stored, so that its shuffle files are gone before the next one starts.
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Each n-gram that several lines have, with the earliest of them and the earliest one of the same length that has it at the same place.
     keys = firsts.where("grams IS NOT NULL").select("first", "n", _keys("grams", "gram")).repartition("gram")
-    shared = keys.groupBy("gram").agg(F.count("*").alias("lines")).where("lines > 1")
-    keys.join(shared, "gram").write.parquet(f"{folder}/grams")
-    keys = docs.sparkSession.read.parquet(f"{folder}/grams")
-    # Lines made from one template share its n-grams, but only close ones share one of their rarest words as well.
-    crowds = keys.where(f"lines > {_CROWD}")
-    _chosen_lines(docs, crowds.groupBy("first").agg(F.first("n").alias("n")), "n").write.parquet(f"{folder}/crowds")
-    crowded = docs.sparkSession.read.parquet(f"{folder}/crowds")
-    words = crowded.withColumn("words", _rarest(1, _common(crowded.sample(_SAMPLE, seed=1), 1))).select("first", _keys("words", "word"))
-    keys = keys.where(f"lines <= {_CROWD}").withColumns({"word": F.lit(0).cast("long"), "word_at": F.lit(_ANYWHERE)}).drop("lines")
-    keys = keys.unionByName(crowds.drop("lines").join(words, "first"))
-    earlier = keys.select("gram", "word", *(F.col(c).alias(f"kept_{c}") for c in ("first", "n", "gram_at", "word_at")))
-    # A part that two close lines share has moved by no more words than may differ.
-    may_differ = _changes("least(n, kept_n)")
-    near = [f"({c} = {_ANYWHERE} OR kept_{c} = {_ANYWHERE} OR abs({c} - kept_{c}) <= {may_differ})" for c in ("gram_at", "word_at")]
-    close = F.expr(" AND ".join(["kept_first < first", f"abs(n - kept_n) <= {may_differ}", *near]))
-    pairs = keys.join(earlier, ["gram", "word"]).where(close).select("first", F.col("kept_first").alias("kept")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    far_pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
+    same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "n", "gram_at")
+    keys = keys.withColumns({"lines": F.count("*").over(same), "least": F.min(F.struct("first", "n", "gram_at")).over(same)}).where("lines > 1")
+    keys = stored(keys.withColumn("alike", F.min("first").over(alike)), "grams")
+    fits = _at_one_place("least.n", ("gram_at", "least.gram_at"))
+    likely = keys.groupBy("first").agg(F.min("least.first").alias("earliest"), F.min(F.when(fits, F.col("least.first"))).alias("fitting"), F.min("alike").alias("alike"))
+    likely = stored(likely.where("earliest < first"), "likely")
 
     # Lines that share no half with another line have no partner one word apart; few are left after this.
-    keys = firsts.select("first", F.explode(F.array_distinct(F.array(*_HALVES[1:]))).alias("half")).where("half IS NOT NULL")
-    shared = keys.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
-    halved = keys.join(shared, "half", "left_semi").select("first", F.lit(True).alias("halved"))
-    maybe = halved.union(far_pairs.select(F.explode(F.array("first", "kept")), F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
-    _chosen_lines(docs, maybe, "halved").write.parquet(f"{folder}/lines")
-    lines = docs.sparkSession.read.parquet(f"{folder}/lines")
-
-    # Every step is stored, so that its shuffle files are gone before the next one starts.
-    _deletion_variants(lines.where("halved")).write.parquet(f"{folder}/variants")
-    variants = docs.sparkSession.read.parquet(f"{folder}/variants")
+    halves = firsts.select("first", F.explode(F.array_distinct(F.array(*_HALVES[1:]))).alias("half")).where("half IS NOT NULL")
+    common = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
+    halved = halves.join(common, "half", "left_semi").select("first", F.lit(True).alias("halved"))
+    maybe = halved.union(keys.select("first", F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
+    lines = stored(_chosen_lines(docs, maybe, "halved"), "lines")
+
+    variants = stored(_deletion_variants(lines.where("halved")), "variants")
     groups = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), F.col("first"))).alias("whole_line"), F.min(F.when(~F.col("whole"), F.col("first"))).alias("cut_line")
     )
     groups = groups.where("whole_line IS NULL OR cut_line IS NOT NULL")
     # A line cut at one place meets others cut there; cut at any place, it meets the line that is one word shorter.
     partner = F.when(F.col("pairs_with_whole"), F.col("whole_line")).otherwise(F.col("cut_line"))
-    variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct().write.parquet(f"{folder}/neighbours")
-    pairs = docs.sparkSession.read.parquet(f"{folder}/neighbours")
+    pairs = stored(variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct(), "neighbours")
 
     lines = lines.drop("halved")
     other = lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line"))
     few_changes = F.expr(f"size(array_except(split(line, ' '), split(kept_line, ' '))) <= size(split(line, ' ')) div {WORDS_PER_CHANGE}")
     one = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
-    one.write.parquet(f"{folder}/one")
-    one = docs.sparkSession.read.parquet(f"{folder}/one")
+    one = stored(one, "one")
     # The distance takes long to find, so lines that differ in too many words anyway get none.
     apart = _words_apart("line", "kept_line").alias("changed")
 
     def close(pairs: DataFrame, name: str) -> DataFrame:
         # A filter on the distance before it is stored would find it twice.
-        pairs.join(lines, "first").join(other, "kept").where(few_changes).select("first", "kept", apart).write.parquet(f"{folder}/{name}")
-        return docs.sparkSession.read.parquet(f"{folder}/{name}").where("changed > 0")
-
-    # A line that is close to its earliest candidate needs no other one. That settles most lines of large groups.
-    settled = close(far_pairs.groupBy("first").agg(F.min("kept").alias("kept")), "settled")
-    others = close(far_pairs.join(settled.select("first"), "first", "left_anti"), "others")
-    best = one.union(settled).union(others).groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best"))
-    best.select("first", "best.kept", "best.changed").write.parquet(f"{folder}/best")
-    return docs.sparkSession.read.parquet(f"{folder}/best")
+        return stored(pairs.join(lines, "first").join(other, "kept").where(few_changes).select("first", "kept", apart), name).where("changed > 0")
+
+    # No close line stands before the earliest one that shares an n-gram, so a line close to that needs no other. For the rest,
+    # only lines before the closest known one matter. That leaves few pairs in large groups of near copies.
+    likely_pairs = likely.select("first", F.explode(F.array_distinct(F.array("fitting", "alike"))).alias("kept")).where("kept < first")
+    known = one.union(close(likely_pairs, "likely_close"))
+    known = stored(known.groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best")), "known")
+    open_lines = likely.join(known, "first", "left").where("best IS NULL OR best.kept > earliest")
+    open_lines = stored(open_lines.select("first", F.coalesce("best.kept", "first").alias("before")), "open")
+    others = close(stored(_far_pairs(keys, open_lines, lines), "pairs"), "others")
+    best = known.select("first", "best").union(others.select("first", F.struct("kept", "changed"))).groupBy("first").agg(F.min("best").alias("best"))
+    return stored(best.select("first", "best.kept", "best.changed"), "best")
+
+
+def _at_one_place(other_n: str, *places: tuple[str, str]) -> Column:
+    """Whether two lines may be close by their lengths and by the places of a part that they share: it has moved by no more words than may differ."""
+    may_differ = _changes(f"least(n, {other_n})")
+    near = [f"({a} = {_ANYWHERE} OR {b} = {_ANYWHERE} OR abs({a} - {b}) <= {may_differ})" for a, b in places]
+    return F.expr(" AND ".join([f"abs(n - {other_n}) <= {may_differ}", *near]))
+
+
+def _far_pairs(keys: DataFrame, open_lines: DataFrame, lines: DataFrame) -> DataFrame:
+    """``first`` and ``kept``: each of ``open_lines`` with the lines before ``before`` that share an n-gram at about its place."""
+    # Lines made from one template share its n-grams, but only close ones share one of their rarest words as well.
+    crowds = keys.where(f"lines > {_CROWD}").select("gram", "first", "n", "gram_at")
+    crowded = lines.join(crowds.select("first").distinct(), "first", "left_semi")
+    words = crowded.withColumn("n", F.size(F.split("line", " ")))
+    words = words.withColumn("words", _rarest(1, _common(crowded.sample(_SAMPLE, seed=1), 1))).select("first", _keys("words", "word"))
+    keys = keys.where(f"lines <= {_CROWD}").select("gram", "first", "n", "gram_at", F.lit(0).cast("long").alias("word"), F.lit(_ANYWHERE).alias("word_at"))
+    keys = keys.unionByName(crowds.join(words, "first"))
+    earlier = keys.select("gram", "word", *(F.col(c).alias(f"kept_{c}") for c in ("first", "n", "gram_at", "word_at")))
+    close = (F.col("kept_first") < F.col("before")) & _at_one_place("kept_n", ("gram_at", "kept_gram_at"), ("word_at", "kept_word_at"))
+    return keys.join(open_lines, "first").join(earlier, ["gram", "word"]).where(close).select("first", F.col("kept_first").alias("kept")).distinct()
 
 
 def _deletion_variants(lines: DataFrame) -> DataFrame:

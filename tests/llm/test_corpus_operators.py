@@ -151,6 +151,16 @@ def test_lines_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert spark.read.parquet(f"{folders[0]}/pairs").count() < 2 * len(ends)
 
 
+def test_near_copies_of_one_line_are_compared_with_the_earliest_only(spark, monkeypatch):
+    # Sentences made up for the test: 40 copies of one line, each with another word changed.
+    line, searched = [f"w{i}" for i in range(40)], []
+    copies = [" ".join([*line[:i], f"other{i}", *line[i + 1 :]]) for i in range(40)]
+    search = line_dedup._far_pairs
+    monkeypatch.setattr(line_dedup, "_far_pairs", lambda keys, open_lines, lines: searched.append(open_lines.count()) or search(keys, open_lines, lines))
+    got = {r.doc_id: (r.kept_doc_id, r.changed_words) for r in duplicate_lines(frame(spark, [" ".join(line), *copies])).collect()}
+    assert got == {i: (0, 1) for i in range(1, 41)} and searched == [0]
+
+
 def test_very_long_lines_are_compared(spark):
     words = [f"word{i}" for i in range(16_000)]
     edited = [*words[:500], "new", *words[501:9000], *words[9001:]]
