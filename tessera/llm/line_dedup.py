@@ -45,14 +45,21 @@ def duplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         counted = lines.withColumn("n", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
         long = F.col("n") >= max(min_words, 2 * WORDS_PER_CHANGE)
         sample = _lines(docs.sample(_SAMPLE, seed=1)).where(F.size(F.split("line", " ")) >= 2 * WORDS_PER_CHANGE)
-        halves = _half_keys(counted.withColumn("grams", F.when(long, _rarest(_GRAM_WORDS, _common(sample, _GRAM_WORDS)))))
+        counted = counted.withColumns({"grams": F.when(long, _rarest(_GRAM_WORDS, _common(sample, _GRAM_WORDS))), "parities": F.when(long, _parities("line"))})
+        # Long lines that one word sets apart share an n-gram too, so only a short line, or one that meets a short one, needs its halves.
+        halves = _half_keys(counted, F.col("n").between(min_words, 2 * WORDS_PER_CHANGE))
         firsts = halves.groupBy("h1", "h2").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in (*_HALVES, "grams"))
+            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in ("n", *_HALVES, "parities", "grams"))
         )
-        firsts.withColumns({k: F.when(F.col("n") >= min_words, F.col(k)) for k in _HALVES if k != "n"}).write.parquet(f"{folder}/firsts")
-        firsts = spark.read.parquet(f"{folder}/firsts")
-
-        near = _near_lines(docs, firsts, folder).withColumnsRenamed({"first": "near_first"})
+        with scratch_folder(spark, "line-grams") as wide:
+            # The n-grams take up most of the room and are needed once.
+            firsts.write.parquet(wide)
+            firsts = spark.read.parquet(wide)
+            _shared_grams(firsts).write.parquet(f"{folder}/grams")
+            firsts.drop("grams").write.parquet(f"{folder}/firsts")
+        firsts, keys = (spark.read.parquet(f"{folder}/{name}") for name in ("firsts", "grams"))
+
+        near = _near_lines(docs, firsts, keys, folder).withColumnsRenamed({"first": "near_first"})
         known = firsts.select("h1", "h2", "first", "copies").join(near, F.col("first") == F.col("near_first"), "left")
         known.where("copies > 1 OR kept IS NOT NULL").select("h1", "h2", "first", "kept", "changed").write.parquet(stored)
     known = spark.read.parquet(stored)
@@ -80,11 +87,11 @@ def _lines(docs: DataFrame, *more: str) -> DataFrame:
     return lines.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).where("line != ''")
 
 
-_HALVES = ("n", "front", "front_longer", "back", "back_longer")
+_HALVES = ("front", "front_longer", "back", "back_longer")
 
 
-def _half_keys(lines: DataFrame) -> DataFrame:
-    """Hashes of a line's halves, as cut by its own number of words and by one more.
+def _half_keys(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Hashes of the halves of the ``wanted`` lines, as cut by a line's own number of words and by one more.
 
     Two lines that one word sets apart have the same front half or the same
     back half, if both are cut by the number of words of the longer.
@@ -92,7 +99,24 @@ def _half_keys(lines: DataFrame) -> DataFrame:
     cuts = {"": "n", "_longer": "n + 1"}
     fronts = {f"front{k}": F.expr(f"xxhash64('front', substring_index(line, ' ', int(({m}) div 2)))") for k, m in cuts.items()}
     backs = {f"back{k}": F.expr(f"xxhash64('back', substring_index(line, ' ', int(({m}) div 2 - ({m}))))") for k, m in cuts.items()}
-    return lines.withColumns(fronts | backs).drop("line")
+    return lines.withColumns({k: F.when(wanted, half) for k, half in (fronts | backs).items()}).drop("line")
+
+
+def _parities(line: str) -> Column:
+    """For each of 64 buckets of words, as the bits of a number, whether the line has an odd number of words there.
+
+    An added or missing word turns one bit over and a changed one two at most,
+    so lines with more different bits need not be read to know that they are far apart.
+    """
+    return F.expr(f"aggregate(split({line}, ' '), 0L, (bits, w) -> bits ^ shiftleft(1L, hash(w) & 63))")
+
+
+def _maybe_close(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The pairs ``first`` and ``kept`` of long lines that their words' parities do not tell to be far apart."""
+    lines = firsts.where("parities IS NOT NULL").select("first", "n", "parities")
+    earlier = lines.select(*(F.col(c).alias(k) for c, k in (("first", "kept"), ("n", "kept_n"), ("parities", "kept_parities"))))
+    close = f"bit_count(parities ^ kept_parities) <= 2 * {_changes('least(n, kept_n)')}"
+    return pairs.join(lines, "first").join(earlier, "kept").where(close).select("first", "kept")
 
 
 def _grams(line: str, n: int) -> str:
@@ -140,7 +164,15 @@ def _chosen_lines(docs: DataFrame, chosen: DataFrame, mark: str) -> DataFrame:
     return texts.select(F.struct("doc_id", "line_no").alias("first"), "line", mark).distinct()
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
+def _shared_grams(firsts: DataFrame) -> DataFrame:
+    """Each n-gram that several lines have, with the earliest of them and the earliest one of the same length that has it at the same place."""
+    keys = firsts.where("grams IS NOT NULL").select("first", "n", _keys("grams", "gram")).repartition("gram")
+    same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "n", "gram_at")
+    keys = keys.withColumns({"lines": F.count("*").over(same), "least": F.min(F.struct("first", "n", "gram_at")).over(same)}).where("lines > 1")
+    return keys.withColumn("alike", F.min("first").over(alike))
+
+
+def _near_lines(docs: DataFrame, firsts: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
     """``first``, ``kept`` and ``changed``: distinct lines with the earliest line before them that few words set apart."""
     spark = docs.sparkSession
 
@@ -149,20 +181,18 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # Each n-gram that several lines have, with the earliest of them and the earliest one of the same length that has it at the same place.
-    keys = firsts.where("grams IS NOT NULL").select("first", "n", _keys("grams", "gram")).repartition("gram")
-    same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "n", "gram_at")
-    keys = keys.withColumns({"lines": F.count("*").over(same), "least": F.min(F.struct("first", "n", "gram_at")).over(same)}).where("lines > 1")
-    keys = stored(keys.withColumn("alike", F.min("first").over(alike)), "grams")
     fits = _at_one_place("least.n", ("gram_at", "least.gram_at"))
     likely = keys.groupBy("first").agg(F.min("least.first").alias("earliest"), F.min(F.when(fits, F.col("least.first"))).alias("fitting"), F.min("alike").alias("alike"))
     likely = stored(likely.where("earliest < first"), "likely")
+    likely_pairs = likely.select("first", F.explode(F.array_distinct(F.array("fitting", "alike"))).alias("kept")).where("kept < first")
+    likely_pairs = stored(_maybe_close(likely_pairs, firsts), "likely_pairs")
 
     # Lines that share no half with another line have no partner one word apart; few are left after this.
-    halves = firsts.select("first", F.explode(F.array_distinct(F.array(*_HALVES[1:]))).alias("half")).where("half IS NOT NULL")
+    halves = firsts.select("first", F.explode(F.array_distinct(F.array(*_HALVES))).alias("half")).where("half IS NOT NULL")
     common = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
     halved = halves.join(common, "half", "left_semi").select("first", F.lit(True).alias("halved"))
-    maybe = halved.union(keys.select("first", F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
+    compared = _both_lines(likely_pairs).union(keys.where(f"lines > {_CROWD}").select("first"))
+    maybe = halved.union(compared.select("first", F.lit(False))).groupBy("first").agg(F.max("halved").alias("halved"))
     lines = stored(_chosen_lines(docs, maybe, "halved"), "lines")
 
     variants = stored(_deletion_variants(lines.where("halved")), "variants")
@@ -175,29 +205,38 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     pairs = stored(variants.join(groups, "key").select("first", partner.alias("kept")).where("kept < first").distinct(), "neighbours")
 
     lines = lines.drop("halved")
-    other = lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line"))
+
+    def with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+        return pairs.join(lines, "first").join(lines.select(F.col("first").alias("kept"), F.col("line").alias("kept_line")), "kept")
+
     few_changes = F.expr(f"size(array_except(split(line, ' '), split(kept_line, ' '))) <= size(split(line, ' ')) div {WORDS_PER_CHANGE}")
-    one = pairs.join(lines, "first").join(other, "kept").where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
+    one = with_lines(pairs, lines).where(_one_word_apart("line", "kept_line")).select("first", "kept", F.lit(1).alias("changed"))
     one = stored(one, "one")
     # The distance takes long to find, so lines that differ in too many words anyway get none.
     apart = _words_apart("line", "kept_line").alias("changed")
 
-    def close(pairs: DataFrame, name: str) -> DataFrame:
-        # A filter on the distance before it is stored would find it twice.
-        return stored(pairs.join(lines, "first").join(other, "kept").where(few_changes).select("first", "kept", apart), name).where("changed > 0")
+    def close(pairs: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+        # The few pairs are dealt out, as each takes long. A filter on the distance before it is stored would find it twice.
+        pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "first", "kept")
+        return stored(with_lines(pairs, lines).where(few_changes).select("first", "kept", apart), name).where("changed > 0")
 
     # No close line stands before the earliest one that shares an n-gram, so a line close to that needs no other. For the rest,
     # only lines before the closest known one matter. That leaves few pairs in large groups of near copies.
-    likely_pairs = likely.select("first", F.explode(F.array_distinct(F.array("fitting", "alike"))).alias("kept")).where("kept < first")
-    known = one.union(close(likely_pairs, "likely_close"))
+    known = one.union(close(likely_pairs, lines, "likely_close"))
     known = stored(known.groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best")), "known")
     open_lines = likely.join(known, "first", "left").where("best IS NULL OR best.kept > earliest")
     open_lines = stored(open_lines.select("first", F.coalesce("best.kept", "first").alias("before")), "open")
-    others = close(stored(_far_pairs(keys, open_lines, lines), "pairs"), "others")
+    far_pairs = stored(_maybe_close(_far_pairs(keys, open_lines, lines), firsts), "pairs")
+    far_lines = _chosen_lines(docs, _both_lines(far_pairs).distinct().withColumn("far", F.lit(True)), "far")
+    others = close(far_pairs, stored(far_lines.drop("far"), "far_lines"), "others")
     best = known.select("first", "best").union(others.select("first", F.struct("kept", "changed"))).groupBy("first").agg(F.min("best").alias("best"))
     return stored(best.select("first", "best.kept", "best.changed"), "best")
 
 
+def _both_lines(pairs: DataFrame) -> DataFrame:
+    return pairs.select("first").union(pairs.select("kept"))
+
+
 def _at_one_place(other_n: str, *places: tuple[str, str]) -> Column:
     """Whether two lines may be close by their lengths and by the places of a part that they share: it has moved by no more words than may differ."""
     may_differ = _changes(f"least(n, {other_n})")

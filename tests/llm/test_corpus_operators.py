@@ -161,6 +161,16 @@ def test_near_copies_of_one_line_are_compared_with_the_earliest_only(spark, monk
     assert got == {i: (0, 1) for i in range(1, 41)} and searched == [0]
 
 
+def test_lines_with_few_words_in_common_are_not_read_again(spark, monkeypatch):
+    # Made-up lines of 30 words; each two share three words in the same place, and only the last two lines are close.
+    lines = [[f"word{i}-{k}" for k in range(27)] + [f"shared{i // 2}-{k}" for k in range(3)] for i in range(60)]
+    lines.append(["changed", *lines[-1][1:]])
+    read, choose = set(), line_dedup._chosen_lines
+    monkeypatch.setattr(line_dedup, "_chosen_lines", lambda docs, chosen, mark: read.update(r.first.doc_id for r in chosen.collect()) or choose(docs, chosen, mark))
+    got = [(r.doc_id, r.kept_doc_id, r.changed_words) for r in duplicate_lines(frame(spark, [" ".join(x) for x in lines])).collect()]
+    assert got == [(60, 59, 1)] and read == {59, 60}
+
+
 def test_very_long_lines_are_compared(spark):
     words = [f"word{i}" for i in range(16_000)]
     edited = [*words[:500], "new", *words[501:9000], *words[9001:]]
