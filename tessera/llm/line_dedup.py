@@ -111,12 +111,15 @@ def _parities(line: str) -> Column:
     return F.expr(f"aggregate(split({line}, ' '), 0L, (bits, w) -> bits ^ shiftleft(1L, hash(w) & 63))")
 
 
+# Whether two long lines may be close by their words' parities.
+_PARITIES_FIT = f"bit_count(parities ^ kept_parities) <= 2 * int(least(n, kept_n) div {WORDS_PER_CHANGE})"
+
+
 def _maybe_close(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The pairs ``first`` and ``kept`` of long lines that their words' parities do not tell to be far apart."""
     lines = firsts.where("parities IS NOT NULL").select("first", "n", "parities")
     earlier = lines.select(*(F.col(c).alias(k) for c, k in (("first", "kept"), ("n", "kept_n"), ("parities", "kept_parities"))))
-    close = f"bit_count(parities ^ kept_parities) <= 2 * {_changes('least(n, kept_n)')}"
-    return pairs.join(lines, "first").join(earlier, "kept").where(close).select("first", "kept")
+    return pairs.join(lines, "first").join(earlier, "kept").where(_PARITIES_FIT).select("first", "kept")
 
 
 def _grams(line: str, n: int) -> str:
@@ -226,7 +229,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, keys: DataFrame, folder: str
     known = stored(known.groupBy("first").agg(F.min(F.struct("kept", "changed")).alias("best")), "known")
     open_lines = likely.join(known, "first", "left").where("best IS NULL OR best.kept > earliest")
     open_lines = stored(open_lines.select("first", F.coalesce("best.kept", "first").alias("before")), "open")
-    far_pairs = stored(_maybe_close(_far_pairs(keys, open_lines, lines), firsts), "pairs")
+    far_pairs = stored(_far_pairs(keys.join(firsts.select("first", "parities"), "first"), open_lines, lines), "pairs")
     far_lines = _chosen_lines(docs, _both_lines(far_pairs).distinct().withColumn("far", F.lit(True)), "far")
     others = close(far_pairs, stored(far_lines.drop("far"), "far_lines"), "others")
     best = known.select("first", "best").union(others.select("first", F.struct("kept", "changed"))).groupBy("first").agg(F.min("best").alias("best"))
@@ -245,16 +248,21 @@ def _at_one_place(other_n: str, *places: tuple[str, str]) -> Column:
 
 
 def _far_pairs(keys: DataFrame, open_lines: DataFrame, lines: DataFrame) -> DataFrame:
-    """``first`` and ``kept``: each of ``open_lines`` with the lines before ``before`` that share an n-gram at about its place."""
+    """``first`` and ``kept``: each of ``open_lines`` with the lines before ``before`` that share an n-gram at about its place and may be close.
+
+    Unrelated lines share n-grams by chance, the more often the more lines there
+    are.  Their words' parities part them within the join, so that it gives no row for them.
+    """
     # Lines made from one template share its n-grams, but only close ones share one of their rarest words as well.
-    crowds = keys.where(f"lines > {_CROWD}").select("gram", "first", "n", "gram_at")
+    line = ["gram", "first", "n", "parities", "gram_at"]
+    crowds = keys.where(f"lines > {_CROWD}").select(*line)
     crowded = lines.join(crowds.select("first").distinct(), "first", "left_semi")
     words = crowded.withColumn("n", F.size(F.split("line", " ")))
     words = words.withColumn("words", _rarest(1, _common(crowded.sample(_SAMPLE, seed=1), 1))).select("first", _keys("words", "word"))
-    keys = keys.where(f"lines <= {_CROWD}").select("gram", "first", "n", "gram_at", F.lit(0).cast("long").alias("word"), F.lit(_ANYWHERE).alias("word_at"))
+    keys = keys.where(f"lines <= {_CROWD}").select(*line, F.lit(0).cast("long").alias("word"), F.lit(_ANYWHERE).alias("word_at"))
     keys = keys.unionByName(crowds.join(words, "first"))
-    earlier = keys.select("gram", "word", *(F.col(c).alias(f"kept_{c}") for c in ("first", "n", "gram_at", "word_at")))
-    close = (F.col("kept_first") < F.col("before")) & _at_one_place("kept_n", ("gram_at", "kept_gram_at"), ("word_at", "kept_word_at"))
+    earlier = keys.select("gram", "word", *(F.col(c).alias(f"kept_{c}") for c in ("first", "n", "parities", "gram_at", "word_at")))
+    close = (F.col("kept_first") < F.col("before")) & _at_one_place("kept_n", ("gram_at", "kept_gram_at"), ("word_at", "kept_word_at")) & F.expr(_PARITIES_FIT)
     return keys.join(open_lines, "first").join(earlier, ["gram", "word"]).where(close).select("first", F.col("kept_first").alias("kept")).distinct()
 
 

@@ -171,6 +171,21 @@ def test_lines_with_few_words_in_common_are_not_read_again(spark, monkeypatch):
     assert got == [(60, 59, 1)] and read == {59, 60}
 
 
+def test_lines_that_share_a_phrase_by_chance_give_no_pairs(spark, monkeypatch):
+    # Made-up lines of 24 words that have only one phrase of nine words in common.
+    lines, found = [" ".join([f"word{i}-{k}" for k in range(15)] + [f"phrase{k}" for k in range(9)]) for i in range(200)], []
+    search = line_dedup._far_pairs
+
+    def counted(keys, open_lines, lines):
+        pairs = search(keys, open_lines, lines)
+        found.append((open_lines.count() > 100, pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_far_pairs", counted)
+    assert duplicate_lines(frame(spark, lines)).count() == 0
+    assert found == [(True, 0)]
+
+
 def test_very_long_lines_are_compared(spark):
     words = [f"word{i}" for i in range(16_000)]
     edited = [*words[:500], "new", *words[501:9000], *words[9001:]]
